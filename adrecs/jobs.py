@@ -29,6 +29,7 @@ from adrecs.functions.dates import parse_day
 from adrecs.operators import approx, audit, conform, counts, logs, ranking, reports, stored
 from adrecs.operators.active import ActiveList
 from adrecs.plans import refresh
+from adrecs.streaming import pipelines as streaming
 from adrecs.sources.catalog import TableFolder
 from adrecs.sources.files import new_run_dir, write_csv
 from adrecs.operators.upsert import stage, upsert_model
@@ -432,3 +433,113 @@ def replay_daily_refreshes(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, t.ads_views(spark), t.product_views(spark), t.advertiser_ids(spark), ctr_table, products_table,
         days, f"{run}/work",
     )
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _landing_glob(path: str) -> str:
+    """A file-stream path for one landed table: a glob naming exactly that table."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def _streams(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    t = _t(tables_dir)
+    ads = streaming.read_log_stream(spark, _landing_glob(t.path("ads_views")), S.ADS_VIEWS_RAW)
+    views = streaming.read_log_stream(spark, _landing_glob(t.path("product_views")), S.PRODUCT_VIEWS_RAW)
+    return ads, views
+
+
+_CAUGHT_UP = {"availableNow": True}
+
+
+def stream_filter_active_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream both logs through the active filter until caught up; return the appended rows."""
+    run = new_run_dir(spark, "stream_filter_active_logs")
+    ads, views = _streams(spark, tables_dir)
+    listed = streaming.frozen_active_list(_t(tables_dir).advertiser_ids(spark))
+    queries = streaming.start_filter_active(
+        ads, views, listed, f"{run}/ads_views", f"{run}/product_views", f"{run}/checkpoints", _CAUGHT_UP
+    )
+    streaming.run_until_caught_up(queries)
+    return logs.tagged_logs(
+        spark.read.schema(S.ADS_VIEWS_RAW).parquet(f"{run}/ads_views"),
+        spark.read.schema(S.PRODUCT_VIEWS_RAW).parquet(f"{run}/product_views"),
+    ).select(*logs.LOG_COLUMNS)
+
+
+def stream_rejected_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream both logs into quarantine folders until caught up; return the quarantined rows."""
+    run = new_run_dir(spark, "stream_rejected_log_rows")
+    ads, views = _streams(spark, tables_dir)
+    streaming.run_until_caught_up(
+        streaming.start_rejected(ads, views, f"{run}/quarantine", f"{run}/checkpoints", _CAUGHT_UP)
+    )
+    return spark.read.schema(conform.REJECTED_SCHEMA).parquet(f"{run}/quarantine/*").select(
+        *conform.REJECTED_COLUMNS
+    )
+
+
+def _run_ranker(spark: SparkSession, tables_dir: str, kind: str, lists: bool, model: bool) -> str:
+    run = new_run_dir(spark, f"stream_{kind}")
+    ads, views = _streams(spark, tables_dir)
+    listed = streaming.frozen_active_list(_t(tables_dir).advertiser_ids(spark))
+    spec = S.TOP_CTR if kind == "ads" else S.TOP_PRODUCT
+    model_table = None
+    if model:
+        model_table = f"{run}/tables/{spec.table}"
+        write_model_partitions(_t(tables_dir).model(spark, spec), model_table, spec)
+    tables = streaming.RankerTables(
+        counts=f"{run}/counts", work=f"{run}/work", lists=f"{run}/lists" if lists else None, model=model_table
+    )
+    start = streaming.start_ad_ranker if kind == "ads" else streaming.start_view_ranker
+    stream = ads if kind == "ads" else views
+    streaming.run_until_caught_up([start(spark, stream, listed, tables, f"{run}/checkpoint", _CAUGHT_UP)])
+    return run
+
+
+def stream_daily_ad_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running click/impression counts of active advertisers, kept by a stream."""
+    run = _run_ranker(spark, tables_dir, "ads", lists=False, model=False)
+    return streaming.read_table(spark, f"{run}/counts", streaming.AD_COUNTS).select(
+        "advertiser_id", "product_id", "date", "clicks", "impressions"
+    )
+
+
+def stream_top_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily TopCTR lists kept current by a stream."""
+    run = _run_ranker(spark, tables_dir, "ads", lists=True, model=False)
+    return streaming.read_table(spark, f"{run}/lists", streaming.TOP_CTR_LIST).select(
+        *[f.name for f in streaming.TOP_CTR_LIST.fields]
+    )
+
+
+def stream_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily TopProduct lists kept current by a stream."""
+    run = _run_ranker(spark, tables_dir, "views", lists=True, model=False)
+    return streaming.read_table(spark, f"{run}/lists", streaming.TOP_PRODUCTS_LIST).select(
+        *[f.name for f in streaming.TOP_PRODUCTS_LIST.fields]
+    )
+
+
+def stream_refresh_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both stored tables kept current by two streams that upsert re-ranked days."""
+    ctr_run = _run_ranker(spark, tables_dir, "ads", lists=False, model=True)
+    views_run = _run_ranker(spark, tables_dir, "views", lists=False, model=True)
+    return refresh.tagged_models(
+        spark, f"{ctr_run}/tables/{S.TOP_CTR.table}", f"{views_run}/tables/{S.TOP_PRODUCT.table}"
+    )
+
+
+def stream_hourly_landing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and late rows per log and landing hour, kept by a windowed stream."""
+    run = new_run_dir(spark, "stream_hourly_landing_counts")
+    ads, views = _streams(spark, tables_dir)
+    q = streaming.start_hourly_landing(
+        spark, ads, views, f"{run}/hourly", f"{run}/work", f"{run}/checkpoint", _CAUGHT_UP
+    )
+    streaming.run_until_caught_up([q])
+    return streaming.read_table(spark, f"{run}/hourly", streaming.HOURLY_LANDING).select(
+        "source", "window_start", "rows", "late_rows"
+    )

@@ -11,12 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adrecs import schemas as S
 from adrecs.functions.dates import parse_day
 
 REJECTED_COLUMNS = ["source", "reason", "advertiser_id", "product_id", "type", "date", "received_at"]
 
+REJECTED_SCHEMA = T.StructType(
+    [T.StructField(c, T.TimestampType() if c == "received_at" else T.StringType()) for c in REJECTED_COLUMNS]
+)
+
 
 def _missing(c: str) -> Column:
     return F.col(c).isNull() | (F.col(c) == F.lit(""))
