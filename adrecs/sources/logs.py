@@ -14,21 +14,31 @@ from adrecs import schemas as S
 from adrecs.sources.files import read_csv_text
 
 
+# Columns a CSV log may lack: logs exported without their landing time.
+OPTIONAL_CSV_COLUMNS = ("received_at",)
+
+
 def read_with_schema(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read ``path`` as ``schema``; ``fmt`` is ``parquet`` or ``csv``."""
+    """Read ``path`` as ``schema``; ``fmt`` is ``parquet`` or ``csv``.
+
+    A CSV file without a landing-time column reads with ``received_at`` null.
+    """
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
         df = read_csv_text(spark, path)
-        missing = [f.name for f in schema.fields if f.name not in df.columns]
+        missing = [f.name for f in schema.fields if f.name not in df.columns and f.name not in OPTIONAL_CSV_COLUMNS]
         if missing:
             raise ValueError(f"{path}: missing columns {missing}")
-        return df.select(
-            *[
-                F.col(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name).cast(f.dataType).alias(f.name)
-                for f in schema.fields
-            ]
-        )
+
+        def column(f: T.StructField):
+            if f.name not in df.columns:
+                return F.lit(None).cast(f.dataType).alias(f.name)
+            if isinstance(f.dataType, T.StringType):
+                return F.col(f.name)
+            return F.col(f.name).cast(f.dataType).alias(f.name)
+
+        return df.select(*[column(f) for f in schema.fields])
     raise ValueError(f"unsupported format {fmt!r}")
 
 

@@ -20,7 +20,7 @@ from adrecs.sources.files import path_exists
 
 def read_model(spark: SparkSession, path: str, model: S.Model) -> DataFrame:
     """Read a stored table with its fixed schema (plain file or partitioned folder)."""
-    return spark.read.schema(model.schema).parquet(path)
+    return spark.read.schema(model.schema).parquet(path).select(*model.schema.fieldNames())
 
 
 def create_model_table(spark: SparkSession, path: str, model: S.Model) -> bool:

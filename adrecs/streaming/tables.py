@@ -24,7 +24,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     """Rows of a date-partitioned table, empty when it does not exist yet."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def write_partitions(rows: DataFrame, path: str, schema: T.StructType, order: list[str]) -> None:
