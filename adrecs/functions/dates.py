@@ -26,13 +26,23 @@ def _col(c: str | Column) -> Column:
 def parse_day(text: str | Column) -> Column:
     """DATE named by the log text, or null when the text is not a valid day.
 
-    The shape is checked with a regular expression and the calendar with
-    ``try_cast``, which yields null for dates such as ``2026-02-30``.  Year
-    0000 does not exist in the calendar and is rejected as well.
+    Plain ``yyyy-MM-dd`` text -- nearly every row -- takes a fast path
+    without a regular expression: with a digit first and last and dashes at
+    positions 5 and 8, ``try_cast`` accepts the text exactly when every other
+    character is a digit and the date exists (``2026-02-30`` gives null).
+    Longer text must match ``DAY_TEXT_PATTERN`` before its first ten
+    characters are cast.  Year 0000 does not exist and is rejected.
     """
     t = _col(text)
     head = F.substring(t, 1, 10)
-    shaped = t.rlike(DAY_TEXT_PATTERN) & (F.substring(t, 1, 4) != F.lit("0000"))
+    n = F.length(t)
+
+    def digit(pos: int) -> Column:
+        return F.substring(t, pos, 1).between(F.lit("0"), F.lit("9"))
+
+    plain = (n == 10) & (F.substring(t, 5, 1) == "-") & (F.substring(t, 8, 1) == "-") & digit(1) & digit(10)
+    timed = (n > 10) & t.rlike(DAY_TEXT_PATTERN)
+    shaped = (plain | timed) & (F.substring(t, 1, 4) != F.lit("0000"))
     return F.when(shaped, head.try_cast("date"))
 
 

@@ -55,24 +55,34 @@ def stored_days_over_limit(top_ctr_model: DataFrame, top_products_model: DataFra
     )
 
 
-def model_constraint_violations(rows: DataFrame, model: S.Model) -> DataFrame:
-    """Null counts per stored column and the number of repeated keys, one row per check.
+def constraint_counts(rows: DataFrame, model: S.Model) -> DataFrame:
+    """One row: null count per stored column, number of repeated keys, and the dates.
 
-    Every check appears, with 0 violations when clean.  Both checks are one
-    aggregation each; the key check shuffles by key, so it spreads evenly.
+    ``dates`` is the sorted set of distinct dates, at most one entry per
+    calendar day.  The key check shuffles by key, so it spreads evenly.
     """
     columns = ["advertiser_id", "product_id", "date", model.metric]
-    nulls = rows.agg(*[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in columns])
+    nulls = rows.agg(
+        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in columns],
+        F.array_sort(F.collect_set("date")).alias("dates"),
+    )
     dup = (
         rows.groupBy(*S.KEY)
         .agg(F.count(F.lit(1)).alias("n"))
         .agg(F.count_if(F.col("n") > 1).alias("duplicate_key"))
     )
-    checks = [f"null_{c}" for c in columns] + ["duplicate_key"]
     # Both sides are single-row global aggregates, so the cross join is 1 x 1.
-    wide = nulls.crossJoin(dup)
+    return nulls.crossJoin(dup)
+
+
+def model_constraint_violations(rows: DataFrame, model: S.Model) -> DataFrame:
+    """Null counts per stored column and the number of repeated keys, one row per check.
+
+    Every check appears, with 0 violations when clean.
+    """
+    checks = [f"null_{c}" for c in ["advertiser_id", "product_id", "date", model.metric]] + ["duplicate_key"]
     stack = ", ".join(f"'{c}', `{c}`" for c in checks)
-    return wide.select(
+    return constraint_counts(rows, model).select(
         F.lit(model.table).alias("target_table"),
         F.expr(f"stack({len(checks)}, {stack}) as (check, violations)"),
     )

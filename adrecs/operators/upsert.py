@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrecs import schemas as S
-from adrecs.operators.stored import model_constraint_violations
-from adrecs.sources.files import path_exists
+from adrecs.operators.stored import constraint_counts
+from adrecs.sources.files import path_exists, touch
 from adrecs.sources.models import conform_model_rows, create_model_table, read_model, write_model_partitions
 
 
@@ -33,12 +33,18 @@ class ConstraintViolation(ValueError):
     """Rows meant for a stored table hold nulls or repeated keys."""
 
 
-def check_model_rows(rows: DataFrame, model: S.Model) -> None:
-    """Raise ``ConstraintViolation`` unless every column is filled and every key unique."""
-    found = {r["check"]: r["violations"] for r in model_constraint_violations(rows, model).collect()}
+def check_model_rows(rows: DataFrame, model: S.Model) -> list:
+    """Raise ``ConstraintViolation`` unless every column is filled and every key unique.
+
+    Returns the distinct dates of the rows, gathered by the same job: at
+    most one value per calendar day.
+    """
+    found = constraint_counts(rows, model).first().asDict()
+    dates = found.pop("dates")
     bad = {k: v for k, v in found.items() if v}
     if bad:
         raise ConstraintViolation(f"{model.table}: {bad}")
+    return [d for d in dates if d is not None]
 
 
 def done(spark: SparkSession, path: str) -> bool:
@@ -62,29 +68,33 @@ def merge_rows(stored: DataFrame, new: DataFrame) -> DataFrame:
     return kept.unionByName(new)
 
 
-def touched_dates(new: DataFrame) -> list:
-    """Distinct dates of the new rows: at most one value per calendar day."""
-    return sorted(r["date"] for r in new.select("date").distinct().collect())
-
-
-def upsert_model(spark: SparkSession, table: str, new_rows: DataFrame, model: S.Model, run_dir: str) -> None:
+def upsert_model(
+    spark: SparkSession,
+    table: str,
+    new_rows: DataFrame,
+    model: S.Model,
+    run_dir: str,
+    dates: list | None = None,
+) -> None:
     """Insert new keys, replace the metric of existing keys, delete nothing.
 
     ``new_rows`` should already be staged (see ``stage``): it is read several
-    times.  ``run_dir`` is this run's folder in shared storage.
+    times.  ``run_dir`` is this run's folder in shared storage.  ``dates``
+    are the new rows' dates when a caller has already checked the rows with
+    ``check_model_rows``; otherwise the rows are checked here.
     """
+    marker = f"{run_dir}/committed/{model.table}"
+    if path_exists(spark, marker):
+        return
     create_model_table(spark, table, model)
     new = conform_model_rows(new_rows, model)
-    check_model_rows(new, model)
+    if dates is None:
+        dates = check_model_rows(new, model)
     merged_path = f"{run_dir}/merged/{model.table}"
-    marker = f"{run_dir}/committed/{model.table}"
-    if done(spark, marker):
-        return
     if not done(spark, merged_path):
-        dates = touched_dates(new)
         stored = read_model(spark, table, model).where(F.col("date").isin(dates)) if dates else None
         merged = merge_rows(stored, new) if dates else new
         conform_model_rows(merged, model).write.mode("overwrite").parquet(merged_path)
-    staged = spark.read.schema(model.schema).parquet(merged_path)
-    write_model_partitions(staged, table, model)
-    spark.createDataFrame([(model.table,)], "table string").write.mode("overwrite").json(marker)
+    if dates:
+        write_model_partitions(spark.read.schema(model.schema).parquet(merged_path), table, model)
+    touch(spark, marker)

@@ -50,10 +50,10 @@ def _upsert_both(
     ctr_new = stage(spark, conform_model_rows(ctr_rows, S.TOP_CTR), f"{run_dir}/new/{S.TOP_CTR.table}")
     views_new = stage(spark, conform_model_rows(product_rows, S.TOP_PRODUCT), f"{run_dir}/new/{S.TOP_PRODUCT.table}")
     # Both sets are checked before either table is written.
-    check_model_rows(ctr_new, S.TOP_CTR)
-    check_model_rows(views_new, S.TOP_PRODUCT)
-    upsert_model(spark, ctr_table, ctr_new, S.TOP_CTR, run_dir)
-    upsert_model(spark, products_table, views_new, S.TOP_PRODUCT, run_dir)
+    ctr_dates = check_model_rows(ctr_new, S.TOP_CTR)
+    views_dates = check_model_rows(views_new, S.TOP_PRODUCT)
+    upsert_model(spark, ctr_table, ctr_new, S.TOP_CTR, run_dir, ctr_dates)
+    upsert_model(spark, products_table, views_new, S.TOP_PRODUCT, run_dir, views_dates)
 
 
 def refresh_models(

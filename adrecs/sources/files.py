@@ -20,6 +20,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file at ``path`` (parents included)."""
+    fs, p = _fs_path(spark, path)
+    fs.create(p, True).close()
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for staged tables: the session's ``spark.checkpoint.dir``.
 

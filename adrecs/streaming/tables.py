@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adrecs.operators.upsert import done
-from adrecs.sources.files import path_exists
+from adrecs.sources.files import path_exists, touch
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -53,7 +53,7 @@ def rewrite_dates(
     """Replace the ``dates`` partitions of ``table`` with ``compute(old rows of those dates)``."""
     staged = f"{batch_dir}/{name}"
     marker = f"{batch_dir}/{name}.done"
-    if done(spark, marker) or not dates:
+    if path_exists(spark, marker) or not dates:
         return
     if not done(spark, staged):
         old = read_table(spark, table, schema).where(F.col("date").isin(dates))
@@ -62,4 +62,4 @@ def rewrite_dates(
             "overwrite"
         ).parquet(staged)
     write_partitions(spark.read.schema(schema).parquet(staged), table, schema, order)
-    spark.createDataFrame([(name,)], "step string").write.mode("overwrite").json(marker)
+    touch(spark, marker)
