@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from adrecs.operators import approx, ranking, reports
 from adrecs.operators.counts import active_daily_view_counts
@@ -16,10 +17,10 @@ def tables(request, data_dir):
 
 def test_distinct_estimates(spark, tables):
     views, ids = tables.product_views(spark), tables.advertiser_ids(spark)
+    per_day = active_daily_view_counts(views, ids)
     exact = {
         r.advertiser_id: r.n
-        for r in active_daily_view_counts(views, ids).groupBy("advertiser_id").agg({"product_id": "count"})
-        .withColumnRenamed("count(product_id)", "n").collect()
+        for r in per_day.groupBy("advertiser_id").agg(F.count_distinct("product_id").alias("n")).collect()
     }
     est = {r.advertiser_id: r.products_estimate for r in approx.approx_distinct_products_per_advertiser(views, ids).collect()}
     assert set(est) == set(exact)
