@@ -24,20 +24,20 @@ def _ids_present() -> F.Column:
     return F.col("advertiser_id").isNotNull() & F.col("product_id").isNotNull()
 
 
-def counted_ad_rows(ads: DataFrame) -> DataFrame:
-    """Ad rows that the counts use: advertiser_id, product_id, type, date (DATE)."""
+def counted_ad_rows(ads: DataFrame, *extra: str) -> DataFrame:
+    """Ad rows that the counts use: advertiser_id, product_id, type, date (DATE), then ``extra``."""
     return (
         ads.where(_ids_present() & F.col("type").isin(S.CLICK, S.IMPRESSION))
-        .select("advertiser_id", "product_id", "type", parse_day("date").alias("date"))
+        .select("advertiser_id", "product_id", "type", parse_day("date").alias("date"), *extra)
         .where(F.col("date").isNotNull())
     )
 
 
-def counted_view_rows(views: DataFrame) -> DataFrame:
-    """View rows that the counts use: advertiser_id, product_id, date (DATE)."""
+def counted_view_rows(views: DataFrame, *extra: str) -> DataFrame:
+    """View rows that the counts use: advertiser_id, product_id, date (DATE), then ``extra``."""
     return (
         views.where(_ids_present())
-        .select("advertiser_id", "product_id", parse_day("date").alias("date"))
+        .select("advertiser_id", "product_id", parse_day("date").alias("date"), *extra)
         .where(F.col("date").isNotNull())
     )
 

@@ -20,7 +20,8 @@ from adrecs import schemas as S
 from adrecs.functions.dates import parse_day
 from adrecs.operators.active import ActiveList, active
 from adrecs.operators.logs import dates_touched_since
-from adrecs.operators.ranking import top_ctr, top_products
+from adrecs.operators.counts import counted_ad_rows, counted_view_rows
+from adrecs.operators.ranking import ctr_from_counts, top_ctr, top_products, with_rank
 from adrecs.operators.upsert import check_model_rows, stage, upsert_model
 from adrecs.sources.files import path_exists
 from adrecs.sources.models import conform_model_rows, read_model
@@ -152,6 +153,74 @@ def incremental_refresh_models(
     return tagged_models(spark, ctr_table, products_table)
 
 
+def _landing_run(cutoffs: list[dt.datetime]) -> F.Column:
+    """Index of the first nightly run whose cutoff is after the row landed; null after the last."""
+    run = None
+    for i, c in enumerate(cutoffs):
+        cond = F.col("received_at") < F.lit(c).cast("timestamp")
+        run = F.when(cond, F.lit(i)) if run is None else run.when(cond, F.lit(i))
+    return run
+
+
+def _replayed(counts: DataFrame, metrics: list[str], rank_of) -> DataFrame:
+    """Each key's ranking row from the last run that ranked it.
+
+    ``counts`` holds per (KEY, run) the rows landed for that run.  A run ranks
+    an advertiser-day when rows of it landed for that run; its snapshot sums
+    every earlier run's rows.  Each count row joins the touched runs of its
+    advertiser-day at or after its own run, so the expansion is bounded by
+    the number of runs.
+    """
+    touched = counts.select("advertiser_id", "date", F.col("run").alias("as_of_run")).distinct()
+    snapshot = (
+        counts.join(touched, ["advertiser_id", "date"])
+        .where(F.col("run") <= F.col("as_of_run"))
+        .groupBy(*S.KEY, "as_of_run")
+        .agg(*[F.sum(m).alias(m) for m in metrics])
+    )
+    ranked = rank_of(snapshot)
+    return ranked.groupBy(*S.KEY).agg(
+        F.max_by(F.struct(*[c for c in ranked.columns if c not in S.KEY and c != "as_of_run"]), "as_of_run").alias("v")
+    ).select(*S.KEY, "v.*")
+
+
+def replay_rankings(
+    ads: DataFrame,
+    views: DataFrame,
+    advertiser_ids: DataFrame | ActiveList,
+    run_days: Iterable[dt.date],
+) -> tuple[DataFrame, DataFrame]:
+    """TopCTR and TopProduct rows as nightly runs on ``run_days`` would have upserted them, last run winning."""
+    listed = active(advertiser_ids)
+    days = sorted(set(run_days))
+    cutoffs = [dt.datetime.combine(d + dt.timedelta(days=1), dt.time(0), tzinfo=dt.timezone.utc) for d in days]
+    run = _landing_run(cutoffs)
+    day_run = ["advertiser_id", "date", "as_of_run"]
+
+    ad_rows = counted_ad_rows(listed.before_aggregate(ads).withColumn("run", run), "run").where(F.col("run").isNotNull())
+    ad_counts = listed.after_aggregate(
+        ad_rows.groupBy(*S.KEY, "run").agg(
+            F.count_if(F.col("type") == S.CLICK).alias("clicks"),
+            F.count_if(F.col("type") == S.IMPRESSION).alias("impressions"),
+        )
+    )
+
+    def rank_ctr(snap: DataFrame) -> DataFrame:
+        cand = ctr_from_counts(snap, [*S.KEY, "as_of_run"])
+        return with_rank(cand, day_run, "ctr").where(F.col("rank") <= S.TOP_K).select(*S.KEY, "as_of_run", "ctr")
+
+    view_rows = counted_view_rows(listed.before_aggregate(views).withColumn("run", run), "run").where(F.col("run").isNotNull())
+    view_counts = listed.after_aggregate(view_rows.groupBy(*S.KEY, "run").agg(F.count(F.lit(1)).alias("views")))
+
+    def rank_views(snap: DataFrame) -> DataFrame:
+        return with_rank(snap, day_run, "views").where(F.col("rank") <= S.TOP_K).select(*S.KEY, "as_of_run", "views")
+
+    return (
+        _replayed(ad_counts, ["clicks", "impressions"], rank_ctr),
+        _replayed(view_counts, ["views"], rank_views),
+    )
+
+
 def replay_daily_refreshes(
     spark: SparkSession,
     ads: DataFrame,
@@ -160,30 +229,17 @@ def replay_daily_refreshes(
     ctr_table: str,
     products_table: str,
     run_days: Iterable[dt.date],
-    work_dir: str,
+    run_dir: str,
 ) -> DataFrame:
     """Rebuild the stored tables as nightly runs on ``run_days`` would have left them.
 
-    The run of day d sees the rows landed before the next midnight UTC.  The
-    first run ranks everything it sees; each later run re-ranks only the
-    advertiser-days that received rows since the previous cutoff, which gives
-    the same upserts as a full refresh because untouched days rank as before.
+    The run of day d ranks the rows landed before the next midnight UTC and
+    upserts into what the previous run left.  Since nothing is deleted, a key
+    ends with the value of the last run that ranked it, and an
+    advertiser-day's ranking changes only in runs that received rows for it.
+    The replay therefore computes every run's rankings in one distributed
+    plan (see ``replay_rankings``) and upserts the result once.
     """
-    listed = active(advertiser_ids)
-    previous = None
-    for i, day in enumerate(sorted(set(run_days))):
-        cutoff = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(0), tzinfo=dt.timezone.utc)
-        bound = F.lit(cutoff).cast("timestamp")
-        ads_d = ads.where(F.col("received_at") < bound)
-        views_d = views.where(F.col("received_at") < bound)
-        run_dir = f"{work_dir}/run-{i:04d}-{day.isoformat()}"
-        if previous is None:
-            ctr_rows, product_rows = top_ctr(ads_d, listed), top_products(views_d, listed)
-        else:
-            # Strictly after one microsecond before the previous cutoff means
-            # landed at or after it.
-            since = previous - dt.timedelta(microseconds=1)
-            ctr_rows, product_rows = _touched_rankings(spark, ads_d, views_d, listed, since, run_dir)
-        _upsert_both(spark, ctr_rows, product_rows, ctr_table, products_table, run_dir)
-        previous = cutoff
+    ctr_rows, product_rows = replay_rankings(ads, views, advertiser_ids, run_days)
+    _upsert_both(spark, ctr_rows, product_rows, ctr_table, products_table, run_dir)
     return tagged_models(spark, ctr_table, products_table)

@@ -100,3 +100,37 @@ def test_constraint_check_rejects_repeated_keys(spark):
     with pytest.raises(upsert_mod.ConstraintViolation) as err:
         upsert_mod.check_model_rows(df, S.TOP_CTR)
     assert "duplicate_key" in str(err.value) and "null_advertiser_id" in str(err.value)
+
+
+def test_replay_equals_nightly_refreshes_in_order(spark, scratch):
+    """The replay equals running refresh_models night by night on the rows landed by then."""
+    from adrecs import schemas as S2
+    from fixtures import ADS, VIEWS
+
+    def landed(day, hour):
+        return dt.datetime(2024, 12, day, hour, tzinfo=dt.timezone.utc)
+
+    # Made-up rows landing over three nights, including a late row for an old day.
+    ads_rows = [(a, p, t, d, landed(10 + i % 3, 5)) for i, (a, p, t, d, n) in enumerate(ADS) for _ in range(n)]
+    ads_rows += [("A", "p1", "click", "2024-12-10", landed(12, 1))] * 5
+    ads_rows += [("A", "p0", "impression", "2024-12-10", landed(13, 1))] * 4
+    view_rows = [(a, p, d, landed(10 + i % 2, 7)) for i, (a, p, d, n) in enumerate(VIEWS) for _ in range(n)]
+    view_rows += [("A", "p4", "2024-12-10", landed(11, 9))] * 2
+    ads = spark.createDataFrame(ads_rows, S2.ADS_VIEWS_RAW)
+    views = spark.createDataFrame(view_rows, S2.PRODUCT_VIEWS_RAW)
+    active = active_df(spark)
+    stored = [("A", "p2", 7.0, dt.date(2024, 12, 10)), ("A", "zz", 1.0, dt.date(2024, 12, 10))]
+    run_days = [dt.date(2024, 12, d) for d in (10, 11, 12)]
+
+    seq_ctr, seq_prod = f"{scratch}/seq_ctr", f"{scratch}/seq_prod"
+    spark.createDataFrame(stored, S2.TOP_CTR_MODEL).write.partitionBy("date").parquet(seq_ctr)
+    for i, day in enumerate(run_days):
+        cutoff = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(0), tzinfo=dt.timezone.utc)
+        bound = f"received_at < timestamp'{cutoff.strftime('%Y-%m-%d %H:%M:%S')}+00:00'"
+        refresh.refresh_models(spark, ads.where(bound), views.where(bound), active, seq_ctr, seq_prod, f"{scratch}/s{i}")
+    expected = sorted(refresh.tagged_models(spark, seq_ctr, seq_prod).collect())
+
+    rep_ctr, rep_prod = f"{scratch}/rep_ctr", f"{scratch}/rep_prod"
+    spark.createDataFrame(stored, S2.TOP_CTR_MODEL).write.partitionBy("date").parquet(rep_ctr)
+    got = refresh.replay_daily_refreshes(spark, ads, views, active, rep_ctr, rep_prod, run_days, f"{scratch}/r")
+    assert sorted(got.collect()) == expected
