@@ -40,13 +40,23 @@ def _t(tables_dir: str) -> TableFolder:
     return TableFolder(tables_dir)
 
 
+_LATEST_DAY: dict[tuple[str, str], dt.date] = {}
+
+
 def latest_traffic_day(spark: SparkSession, tables_dir: str) -> dt.date:
-    """The latest valid day of the ad log: the day lookups are answered for."""
-    ads = _t(tables_dir).ads_views(spark)
-    day = ads.select(F.max(parse_day("date")).alias("d")).first()["d"]
-    if day is None:
-        raise ValueError(f"{tables_dir}: the ad log has no valid day")
-    return day
+    """The latest valid day of the ad log: the day lookups are answered for.
+
+    Found with one aggregate over the log's date column, then remembered for
+    the session and folder, so a series of lookups scans the log once.
+    """
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key not in _LATEST_DAY:
+        ads = _t(tables_dir).ads_views(spark)
+        day = ads.select(F.max(parse_day("date")).alias("d")).first()["d"]
+        if day is None:
+            raise ValueError(f"{tables_dir}: the ad log has no valid day")
+        _LATEST_DAY[key] = day
+    return _LATEST_DAY[key]
 
 
 def _midnight(day: dt.date) -> dt.datetime:
