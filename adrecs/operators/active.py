@@ -23,6 +23,10 @@ from pyspark.sql import functions as F
 # 100 MB at this bound.
 BROADCAST_ID_LIMIT = 1_000_000
 
+# Salt buckets of the shuffled membership join: a hot advertiser's rows are
+# split over this many join keys, at the price of as many copies of the list.
+SALT_BUCKETS = 32
+
 
 def listed_ids(advertiser_ids: DataFrame) -> DataFrame:
     """Distinct non-null ids of the list; a repeated id counts once."""
@@ -41,16 +45,29 @@ class ActiveList:
     def _side(self, ids: DataFrame) -> DataFrame:
         return F.broadcast(ids) if self.broadcast else ids
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, unique_rows: bool = False) -> DataFrame:
         """Rows whose advertiser_id equals a listed id exactly (case and spaces count).
 
-        Null ids never match; listing an id twice does not repeat rows.
+        Null ids never match; listing an id twice does not repeat rows.  A
+        list too large to broadcast is joined on (advertiser_id, salt), the
+        list copied into every salt bucket, so no advertiser's rows share one
+        task.  ``unique_rows`` says no two rows are identical (aggregated
+        rows): the salt is then a hash of the other columns; otherwise it is
+        a seeded random spread, which also splits a hot group of identical
+        rows.
         """
         if self.broadcast:
             return rows.join(F.broadcast(self.ids), "advertiser_id", "left_semi")
+        others = [c for c in rows.columns if c != "advertiser_id"]
+        if unique_rows and others:
+            salt = F.pmod(F.xxhash64(*others), F.lit(SALT_BUCKETS))
+        else:
+            salt = F.floor(F.rand(seed=SALT_BUCKETS) * SALT_BUCKETS).cast("long")
+        buckets = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALT_BUCKETS - 1).cast("long")))
+        salted_ids = self.ids.select("advertiser_id", buckets.alias("_salt"))
         # With distinct ids an inner join keeps the same rows as a semi join,
         # and unlike a semi join Spark does not push it below an aggregate.
-        return rows.join(self.ids, "advertiser_id", "inner")
+        return rows.withColumn("_salt", salt).join(salted_ids, ["advertiser_id", "_salt"], "inner").drop("_salt")
 
     def drop(self, rows: DataFrame) -> DataFrame:
         """Rows whose advertiser_id is null or equals no listed id."""
@@ -67,8 +84,8 @@ class ActiveList:
         return self.keep(rows) if self.broadcast else rows
 
     def after_aggregate(self, rows: DataFrame) -> DataFrame:
-        """Filter aggregated rows when the list is too large to broadcast."""
-        return rows if self.broadcast else self.keep(rows)
+        """Filter aggregated rows (one per key) when the list is too large to broadcast."""
+        return rows if self.broadcast else self.keep(rows, unique_rows=True)
 
 
 def active(advertiser_ids: DataFrame | ActiveList) -> ActiveList:

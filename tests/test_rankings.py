@@ -90,3 +90,23 @@ def test_parse_day(spark, text, expected):
 
     got = spark.createDataFrame([(text,)], "t string").select(parse_day("t").alias("d")).first().d
     assert got == expected
+
+
+def test_large_list_path_gives_the_same_rows(spark, data_dir):
+    """Without a broadcast the list is joined salted after aggregation; results must not change."""
+    from adrecs.operators import logs
+    from adrecs.operators.active import ActiveList
+    from adrecs.sources.catalog import TableFolder
+    from compare import bag
+
+    t = TableFolder(f"{data_dir}/odd")
+    ads, views, ids = t.ads_views(spark), t.product_views(spark), t.advertiser_ids(spark)
+    small, large = ActiveList(ids), ActiveList(ids, limit=0)
+    assert small.broadcast and not large.broadcast
+    for job in (
+        lambda a: ranking.top_ctr(ads, a),
+        lambda a: ranking.top_products(views, a),
+        lambda a: logs.filter_active_logs(ads, views, a),
+        lambda a: ranking.weekly_top_ctr(ads, a, "2026-04-05"),
+    ):
+        assert bag(job(large).collect()) == bag(job(small).collect())
