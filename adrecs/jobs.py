@@ -29,6 +29,7 @@ from adrecs.functions.dates import parse_day
 from adrecs.operators import approx, audit, conform, counts, logs, ranking, reports, stored
 from adrecs.operators.active import ActiveList
 from adrecs.plans import refresh
+from adrecs.parallel import run_together
 from adrecs.streaming import pipelines as streaming
 from adrecs.sources.catalog import TableFolder
 from adrecs.sources.files import new_run_dir, write_csv
@@ -365,11 +366,11 @@ def catalog_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _copy_models(spark: SparkSession, tables_dir: str, run: str) -> tuple[str, str]:
     """Copy the given stored tables into date-partitioned tables of a run folder."""
     t = _t(tables_dir)
-    paths = []
-    for model in (S.TOP_CTR, S.TOP_PRODUCT):
-        path = f"{run}/tables/{model.table}"
-        write_model_partitions(t.model(spark, model), path, model)
-        paths.append(path)
+    paths = [f"{run}/tables/{m.table}" for m in (S.TOP_CTR, S.TOP_PRODUCT)]
+    run_together(
+        lambda: write_model_partitions(t.model(spark, S.TOP_CTR), paths[0], S.TOP_CTR),
+        lambda: write_model_partitions(t.model(spark, S.TOP_PRODUCT), paths[1], S.TOP_PRODUCT),
+    )
     return paths[0], paths[1]
 
 

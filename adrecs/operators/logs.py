@@ -11,6 +11,7 @@ from adrecs import schemas as S
 from adrecs.functions.dates import day_is_timed, parse_day, utc_date
 from adrecs.operators.active import ActiveList, active
 from adrecs.operators.counts import counted_ad_rows, counted_view_rows
+from adrecs.parallel import run_together
 
 LOG_COLUMNS = ["source", "advertiser_id", "product_id", "type", "date", "received_at"]
 
@@ -48,8 +49,11 @@ def filter_active_logs(ads: DataFrame, views: DataFrame, advertiser_ids: DataFra
 def write_filtered_logs(ads: DataFrame, views: DataFrame, advertiser_ids, ads_out: str, views_out: str) -> None:
     """Write the filtered ad and view logs as Parquet, replacing previous outputs."""
     listed = active(advertiser_ids)
-    filter_active(ads, listed).write.mode("overwrite").parquet(ads_out)
-    filter_active(views, listed).write.mode("overwrite").parquet(views_out)
+    # The two logs are independent: write them as two concurrent Spark jobs.
+    run_together(
+        lambda: filter_active(ads, listed).write.mode("overwrite").parquet(ads_out),
+        lambda: filter_active(views, listed).write.mode("overwrite").parquet(views_out),
+    )
 
 
 def _rows_per_advertiser(ads: DataFrame, views: DataFrame) -> DataFrame:

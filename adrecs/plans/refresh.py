@@ -23,6 +23,7 @@ from adrecs.operators.logs import dates_touched_since
 from adrecs.operators.counts import counted_ad_rows, counted_view_rows
 from adrecs.operators.ranking import ctr_from_counts, top_ctr, top_products, with_rank
 from adrecs.operators.upsert import check_model_rows, stage, upsert_model
+from adrecs.parallel import run_together
 from adrecs.sources.files import path_exists
 from adrecs.sources.models import conform_model_rows, read_model
 
@@ -48,13 +49,19 @@ def _upsert_both(
     products_table: str,
     run_dir: str,
 ) -> None:
-    ctr_new = stage(spark, conform_model_rows(ctr_rows, S.TOP_CTR), f"{run_dir}/new/{S.TOP_CTR.table}")
-    views_new = stage(spark, conform_model_rows(product_rows, S.TOP_PRODUCT), f"{run_dir}/new/{S.TOP_PRODUCT.table}")
+    ctr_new, views_new = run_together(
+        lambda: stage(spark, conform_model_rows(ctr_rows, S.TOP_CTR), f"{run_dir}/new/{S.TOP_CTR.table}"),
+        lambda: stage(spark, conform_model_rows(product_rows, S.TOP_PRODUCT), f"{run_dir}/new/{S.TOP_PRODUCT.table}"),
+    )
     # Both sets are checked before either table is written.
-    ctr_dates = check_model_rows(ctr_new, S.TOP_CTR)
-    views_dates = check_model_rows(views_new, S.TOP_PRODUCT)
-    upsert_model(spark, ctr_table, ctr_new, S.TOP_CTR, run_dir, ctr_dates)
-    upsert_model(spark, products_table, views_new, S.TOP_PRODUCT, run_dir, views_dates)
+    ctr_dates, views_dates = run_together(
+        lambda: check_model_rows(ctr_new, S.TOP_CTR),
+        lambda: check_model_rows(views_new, S.TOP_PRODUCT),
+    )
+    run_together(
+        lambda: upsert_model(spark, ctr_table, ctr_new, S.TOP_CTR, run_dir, ctr_dates),
+        lambda: upsert_model(spark, products_table, views_new, S.TOP_PRODUCT, run_dir, views_dates),
+    )
 
 
 def refresh_models(
