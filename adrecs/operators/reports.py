@@ -1,7 +1,8 @@
 """Lookups and statistics over the stored ranking tables.
 
 These answer the recommendation, statistics and history questions for every
-advertiser in one job.  Stored lists are never capped: rows left by earlier
+advertiser in one job.  ``as_of`` is the day asked about; left out, it is
+today (``current_date()``).  Stored lists are never capped: rows left by earlier
 runs beyond the top 20 are part of the answer.  Product lists are ordered by
 metric descending, then product_id ascending (code-point order).
 
@@ -32,13 +33,13 @@ def _on_day(df: DataFrame, as_of) -> DataFrame:
     return df.where(F.col("date") == as_date(as_of))
 
 
-def recommendations(top_ctr_model: DataFrame, top_products_model: DataFrame, as_of) -> DataFrame:
+def recommendations(top_ctr_model: DataFrame, top_products_model: DataFrame, as_of=None) -> DataFrame:
     """Each advertiser's ordered list under each model for the day ``as_of``."""
     rows = stored_model_rows(_on_day(top_ctr_model, as_of), _on_day(top_products_model, as_of))
     return rows.groupBy("advertiser_id", "model").agg(ordered_products().alias("recommendations"))
 
 
-def recommendations_for_advertiser(stored: DataFrame, advertiser_id: str, model: str, as_of) -> DataFrame:
+def recommendations_for_advertiser(stored: DataFrame, advertiser_id: str, model: str, as_of=None) -> DataFrame:
     """One advertiser's list under one model on one day; no rows when none are stored.
 
     ``stored`` is the table of ``model``.  An unknown model name raises
@@ -118,7 +119,7 @@ def _day_presence(top_ctr_model: DataFrame, top_products_model: DataFrame, as_of
     return product_presence(_on_day(top_ctr_model, as_of), _on_day(top_products_model, as_of))
 
 
-def advertiser_variation(top_ctr_model: DataFrame, top_products_model: DataFrame, as_of, n: int = 5) -> DataFrame:
+def advertiser_variation(top_ctr_model: DataFrame, top_products_model: DataFrame, as_of=None, n: int = 5) -> DataFrame:
     """The ``n`` advertisers with most distinct products over both models on ``as_of``.
 
     Ties go to the smaller advertiser_id.  No other day is compared.
@@ -131,7 +132,7 @@ def advertiser_variation(top_ctr_model: DataFrame, top_products_model: DataFrame
     )
 
 
-def model_overlap(top_ctr_model: DataFrame, top_products_model: DataFrame, as_of) -> DataFrame:
+def model_overlap(top_ctr_model: DataFrame, top_products_model: DataFrame, as_of=None) -> DataFrame:
     """Per advertiser, products held by both models on ``as_of``; no row without overlap."""
     stats = _day_stats(_day_presence(top_ctr_model, top_products_model, as_of), ["advertiser_id"])
     return stats.where(F.col("overlapping_products") > 0).select("advertiser_id", "overlapping_products")
@@ -153,7 +154,7 @@ def _ordered_pairs(count_col: str) -> Column:
     return F.array_sort(pairs, compare)
 
 
-def stats(top_ctr_model: DataFrame, top_products_model: DataFrame, as_of, n: int = 5) -> DataFrame:
+def stats(top_ctr_model: DataFrame, top_products_model: DataFrame, as_of=None, n: int = 5) -> DataFrame:
     """The three global statistics for ``as_of`` packed into one row.
 
     The ``model_overlap`` array holds one entry per advertiser with overlap,
@@ -184,7 +185,7 @@ def _select_advertisers(rows: DataFrame, advertisers: Iterable[str] | DataFrame
 def history_rows(
     top_ctr_model: DataFrame,
     top_products_model: DataFrame,
-    as_of,
+    as_of=None,
     days: int = 7,
     advertisers: Iterable[str] | DataFrame | None = None,
 ) -> DataFrame:
@@ -202,7 +203,7 @@ def history_rows(
     return stored_model_rows(recent(top_ctr_model), recent(top_products_model))
 
 
-def history(top_ctr_model, top_products_model, as_of, days: int = 7, advertisers=None) -> DataFrame:
+def history(top_ctr_model, top_products_model, as_of=None, days: int = 7, advertisers=None) -> DataFrame:
     """Flat history rows: advertiser_id, date, model, product_id."""
     rows = history_rows(top_ctr_model, top_products_model, as_of, days, advertisers)
     return rows.select("advertiser_id", "date", "model", "product_id")
@@ -216,7 +217,7 @@ def _entries_by_key(entries: Column) -> Column:
     )
 
 
-def history_nested(top_ctr_model, top_products_model, as_of, days: int = 7, advertisers=None) -> DataFrame:
+def history_nested(top_ctr_model, top_products_model, as_of=None, days: int = 7, advertisers=None) -> DataFrame:
     """Per advertiser: map day text -> map model -> ordered product list."""
     rows = history_rows(top_ctr_model, top_products_model, as_of, days, advertisers)
     lists = rows.groupBy("advertiser_id", "date", "model").agg(ordered_products().alias("products"))
@@ -236,7 +237,7 @@ def history_nested(top_ctr_model, top_products_model, as_of, days: int = 7, adve
     )
 
 
-def recommendation_documents(top_ctr_model, top_products_model, as_of) -> DataFrame:
+def recommendation_documents(top_ctr_model, top_products_model, as_of=None) -> DataFrame:
     """One JSON document per advertiser and model, shaped like the lookup response."""
     recs = recommendations(top_ctr_model, top_products_model, as_of)
     doc = F.to_json(
@@ -245,7 +246,7 @@ def recommendation_documents(top_ctr_model, top_products_model, as_of) -> DataFr
     return recs.select("advertiser_id", "model", doc.alias("document"))
 
 
-def history_documents(top_ctr_model, top_products_model, as_of, days: int = 7, advertisers=None) -> DataFrame:
+def history_documents(top_ctr_model, top_products_model, as_of=None, days: int = 7, advertisers=None) -> DataFrame:
     """One JSON history document per advertiser, shaped like the history lookup response."""
     nested = history_nested(top_ctr_model, top_products_model, as_of, days, advertisers)
     doc = F.to_json(F.struct(F.col("advertiser_id").alias("advertiser"), F.col("history")))

@@ -12,8 +12,10 @@ from adrecs import schemas as S
 TAGGED_COLUMNS = ["model", "advertiser_id", "product_id", "date", "metric"]
 
 
-def as_date(value: dt.date | str | Column) -> Column:
-    """A DATE literal from a date, an ISO text or an existing column."""
+def as_date(value: dt.date | str | Column | None) -> Column:
+    """A DATE from a date, an ISO text or a column; None means today (``current_date()``)."""
+    if value is None:
+        return F.current_date()
     if isinstance(value, Column):
         return value
     if isinstance(value, str):
@@ -37,7 +39,7 @@ def stored_model_rows(top_ctr_model: DataFrame, top_products_model: DataFrame) -
     return tag(top_ctr_model, S.TOP_CTR).unionByName(tag(top_products_model, S.TOP_PRODUCT))
 
 
-def future_dated_stored_rows(top_ctr_model: DataFrame, top_products_model: DataFrame, as_of) -> DataFrame:
+def future_dated_stored_rows(top_ctr_model: DataFrame, top_products_model: DataFrame, as_of=None) -> DataFrame:
     """Stored rows dated after ``as_of``; each table is pruned before the union."""
     day = as_date(as_of)
     return stored_model_rows(

@@ -121,3 +121,11 @@ def test_scan_binds_parameters(spark):
     assert scan_model(df, "TopCTR", None, "2024-01-02").count() == 0
     with pytest.raises(ValueError):
         scan_model(df, "Top CTR")
+
+
+def test_as_of_defaults_to_today(spark):
+    today = dt.date.today()
+    rows = [("A", "p", 0.5, today), ("A", "q", 0.7, today - dt.timedelta(days=1))]
+    ctr = spark.createDataFrame(rows, S.TOP_CTR_MODEL)
+    prod = spark.createDataFrame([], S.TOP_PRODUCTS_MODEL)
+    assert [r.recommendations for r in reports.recommendations(ctr, prod).collect()] == [["p"]]
