@@ -160,9 +160,13 @@ def dates_touched_since(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _staged_list(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
-    """Write a staged list as a headered CSV folder and read it back with its schema."""
+    """Write a staged list as a headered CSV folder and read it back with its schema.
+
+    The file lists rows by advertiser, day and rank; a staged list holds at
+    most 20 rows per advertiser-day, so the ordering sort is small.
+    """
     path = f"{new_run_dir(spark, 'staged')}/{name}"
-    write_csv(rows, path)
+    write_csv(rows.orderBy("advertiser_id", "date", "rank"), path)
     return spark.read.schema(rows.schema).option("header", True).csv(path)
 
 
