@@ -13,21 +13,27 @@ from adrecs.sources.models import read_model
 
 @dataclass(frozen=True)
 class TableFolder:
-    """Locations of the five tables under one root folder."""
+    """Locations of the five tables under one root folder.
+
+    The logs and the active list are ``<name>.parquet`` or, with
+    ``fmt="csv"``, headered ``<name>.csv`` files or folders read as text.
+    The stored ranking tables are always Parquet.
+    """
 
     root: str
+    fmt: str = "parquet"
 
-    def path(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}.parquet"
+    def path(self, name: str, fmt: str = "parquet") -> str:
+        return f"{self.root.rstrip('/')}/{name}.{fmt}"
 
     def ads_views(self, spark: SparkSession) -> DataFrame:
-        return read_ads_views(spark, self.path("ads_views"))
+        return read_ads_views(spark, self.path("ads_views", self.fmt), self.fmt)
 
     def product_views(self, spark: SparkSession) -> DataFrame:
-        return read_product_views(spark, self.path("product_views"))
+        return read_product_views(spark, self.path("product_views", self.fmt), self.fmt)
 
     def advertiser_ids(self, spark: SparkSession) -> DataFrame:
-        return read_advertiser_ids(spark, self.path("advertiser_ids"))
+        return read_advertiser_ids(spark, self.path("advertiser_ids", self.fmt), self.fmt)
 
     def model(self, spark: SparkSession, model: S.Model) -> DataFrame:
         return read_model(spark, self.path(model.table), model)
