@@ -111,6 +111,7 @@ def test_churn_counts(spark):
 
 
 def test_scan_binds_parameters(spark):
+    # A made-up advertiser id that looks like injected SQL.
     odd = "x' OR '1'='1"
     rows = [(odd, "p", 0.5, dt.date(2024, 1, 1)), ("y", "p", 0.2, dt.date(2024, 1, 1))]
     df = spark.createDataFrame(rows, S.TOP_CTR_MODEL)
