@@ -99,7 +99,7 @@ def rejected_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(tables_dir)
     path = new_run_dir(spark, "quarantine")
     conform.write_quarantine(conform.rejected_log_rows(t.ads_views(spark), t.product_views(spark)), path)
-    return spark.read.parquet(path).select(*conform.REJECTED_COLUMNS)
+    return spark.read.schema(conform.REJECTED_SCHEMA).parquet(path).select(*conform.REJECTED_COLUMNS)
 
 
 def daily_ad_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -491,9 +491,12 @@ def stream_rejected_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     streaming.run_until_caught_up(
         streaming.start_rejected(ads, views, f"{run}/quarantine", f"{run}/checkpoints", _CAUGHT_UP)
     )
-    return spark.read.schema(conform.REJECTED_SCHEMA).parquet(f"{run}/quarantine/*").select(
-        *conform.REJECTED_COLUMNS
+    # Each sink folder is read by its own path, so only committed files count.
+    ads_q, views_q = (
+        spark.read.schema(conform.REJECTED_SCHEMA).parquet(f"{run}/quarantine/{name}")
+        for name in (S.ADS_SOURCE, S.VIEWS_SOURCE)
     )
+    return ads_q.unionByName(views_q).select(*conform.REJECTED_COLUMNS)
 
 
 def _run_ranker(spark: SparkSession, tables_dir: str, kind: str, lists: bool, model: bool) -> str:
