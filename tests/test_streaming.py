@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from adrecs import schemas as S
 from adrecs.operators import ranking
 from adrecs.streaming import pipelines as P
@@ -51,3 +53,35 @@ def test_hourly_landing_counts(spark, scratch):
     assert [(r.source, r.rows) for r in rows] == [("ads_views", total)]
     assert rows[0].window_start == dt.datetime(2024, 12, 10, 23, 0)
     assert rows[0].late_rows == 0
+
+
+def test_batch_that_fails_midway_is_applied_once(spark, scratch, monkeypatch):
+    """A batch stopped after merging its counts is re-run after restart without counting twice."""
+    from adrecs.streaming import tables as T
+
+    landing = f"{scratch}/landing"
+    _land(spark, landing, ADS, "drop=1")
+    listed = P.frozen_active_list(active_df(spark))
+    tables = P.RankerTables(counts=f"{scratch}/counts", work=f"{scratch}/work", lists=f"{scratch}/lists")
+    real = T.rewrite_dates
+
+    def stop_before_lists(spark_, table, schema, dates, compute, batch_dir, name, order):
+        if name == "lists":
+            raise RuntimeError("stopped")
+        return real(spark_, table, schema, dates, compute, batch_dir, name, order)
+
+    def start():
+        stream = P.read_log_stream(spark, f"{landing}/*", S.ADS_VIEWS_RAW)
+        return P.start_ad_ranker(spark, stream, listed, tables, f"{scratch}/ckpt", CAUGHT_UP)
+
+    monkeypatch.setattr(P, "rewrite_dates", stop_before_lists)
+    q = start()
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    monkeypatch.setattr(P, "rewrite_dates", real)
+    P.run_until_caught_up([start()])
+    got = sorted(P.read_table(spark, tables.lists, P.TOP_CTR_LIST).collect())
+    assert got == sorted(ranking.top_ctr(ads_df(spark), active_df(spark)).collect())
+    counts = {(r.product_id, r.date): (r.clicks, r.impressions) for r in P.read_table(spark, tables.counts, P.AD_COUNTS).collect()
+              if r.advertiser_id == "A"}
+    assert counts[("p0", dt.date(2024, 12, 10))] == (2, 8)
