@@ -33,3 +33,21 @@ def test_top_products_plan_reads_no_landing_time(spark, data_dir):
     plan = _plan(ranking.top_products(t.product_views(spark), t.advertiser_ids(spark)))
     assert "received_at" not in plan.split("ReadSchema")[1].splitlines()[0]
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_lookups_prune_date_partitions(spark, data_dir, scratch):
+    from adrecs import schemas as S
+    from adrecs.operators import reports
+    from adrecs.sources.models import read_model, write_model_partitions
+
+    t = TableFolder(f"{data_dir}/sf0.001")
+    paths = {}
+    for model in (S.TOP_CTR, S.TOP_PRODUCT):
+        paths[model.name] = f"{scratch}/{model.table}"
+        write_model_partitions(t.model(spark, model), paths[model.name], model)
+    ctr = read_model(spark, paths["TopCTR"], S.TOP_CTR)
+    prod = read_model(spark, paths["TopProduct"], S.TOP_PRODUCT)
+    for df in (reports.history(ctr, prod, "2026-04-05"), reports.recommendations(ctr, prod, "2026-04-05")):
+        plan = _plan(df)
+        filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
+        assert len(filters) == 2 and all("date" in f for f in filters)
