@@ -37,8 +37,12 @@ def listed_ids(advertiser_ids: DataFrame) -> DataFrame:
 class ActiveList:
     """The distinct listed ids, with a size check deciding how to join them."""
 
-    def __init__(self, advertiser_ids: DataFrame, limit: int = BROADCAST_ID_LIMIT):
+    def __init__(self, advertiser_ids: DataFrame, limit: int = BROADCAST_ID_LIMIT, freeze: bool = False):
+        """``freeze`` keeps the list as read now, as a reliable checkpoint in the
+        shared checkpoint folder, so later jobs (streaming batches) reuse it."""
         self.ids = listed_ids(advertiser_ids)
+        if freeze:
+            self.ids = self.ids.checkpoint(eager=True)
         # Counting at most limit + 1 ids bounds the check itself.
         self.broadcast = self.ids.limit(limit + 1).count() <= limit
 

@@ -98,9 +98,7 @@ def read_log_stream(
 
 def frozen_active_list(advertiser_ids: DataFrame) -> ActiveList:
     """The active list as read now, checkpointed so later batches reuse this copy."""
-    listed = ActiveList(advertiser_ids)
-    listed.ids = listed.ids.checkpoint(eager=True)
-    return listed
+    return ActiveList(advertiser_ids, freeze=True)
 
 
 def _start(writer, checkpoint: str, trigger: dict) -> StreamingQuery:

@@ -134,3 +134,20 @@ def test_replay_equals_nightly_refreshes_in_order(spark, scratch):
     spark.createDataFrame(stored, S2.TOP_CTR_MODEL).write.partitionBy("date").parquet(rep_ctr)
     got = refresh.replay_daily_refreshes(spark, ads, views, active, rep_ctr, rep_prod, run_days, f"{scratch}/r")
     assert sorted(got.collect()) == expected
+
+
+def test_failed_incremental_run_keeps_the_old_moment(spark, scratch, monkeypatch):
+    state = f"{scratch}/state"
+    start = dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc)
+    args = (spark, ads_df(spark), views_df(spark), active_df(spark), f"{scratch}/c", f"{scratch}/p")
+
+    def fail(*a, **k):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(refresh, "upsert_model", fail)
+    with pytest.raises(RuntimeError):
+        refresh.incremental_refresh_models(*args, f"{scratch}/w1", state, since=start)
+    assert refresh.last_run_moment(spark, state) is None
+    monkeypatch.undo()
+    refresh.incremental_refresh_models(*args, f"{scratch}/w1", state, since=start)
+    assert refresh.last_run_moment(spark, state) is not None
