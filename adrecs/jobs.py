@@ -359,6 +359,14 @@ def stored_vs_recomputed_drift(spark: SparkSession, tables_dir: str) -> DataFram
     return audit.stored_vs_recomputed_drift(t.ads_views(spark), t.product_views(spark), *_models(spark, tables_dir))
 
 
+def missing_stored_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Advertiser-days that should hold a stored list under a model but hold none."""
+    t = _t(tables_dir)
+    return audit.missing_stored_lists(
+        t.ads_views(spark), t.product_views(spark), t.advertiser_ids(spark), *_models(spark, tables_dir)
+    )
+
+
 def catalog_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(tables_dir)
     return audit.catalog_coverage(t.product_views(spark), t.advertiser_ids(spark), *_models(spark, tables_dir))

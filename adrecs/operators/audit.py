@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adrecs import schemas as S
 from adrecs.operators.active import ActiveList, active
 from adrecs.operators.counts import counted_view_rows, daily_ad_counts, daily_product_view_counts
-from adrecs.operators.ranking import top_ctr, top_products
+from adrecs.operators.ranking import ctr_candidates, top_ctr, top_products, view_candidates
 from adrecs.operators.stored import TAGGED_COLUMNS, stored_model_rows
 
 # Relative tolerance when comparing a stored ctr with a recomputed one.
@@ -106,3 +106,29 @@ def catalog_coverage(
     )
     # One row per advertiser by now, so the membership join is small either way.
     return listed.keep(per_advertiser).select("advertiser_id", "viewed", "recommended", "both")
+
+
+def missing_stored_lists(
+    ads: DataFrame,
+    views: DataFrame,
+    advertiser_ids: DataFrame | ActiveList,
+    top_ctr_model: DataFrame,
+    top_products_model: DataFrame,
+) -> DataFrame:
+    """Advertiser-days with ranking candidates in the logs but no stored list, per model.
+
+    This is what a failed or partial nightly run leaves behind: an active
+    advertiser had clicked (TopCTR) or viewed (TopProduct) products that day,
+    yet the stored table holds no row for that advertiser and day.
+    ``candidates`` is the number of products that would compete for the list.
+    """
+    listed = active(advertiser_ids)
+    day = ["advertiser_id", "date"]
+    expected = (
+        ctr_candidates(ads, listed).select(F.lit(S.TOP_CTR.name).alias("model"), *day)
+        .unionByName(view_candidates(views, listed).select(F.lit(S.TOP_PRODUCT.name).alias("model"), *day))
+        .groupBy("model", *day)
+        .agg(F.count(F.lit(1)).alias("candidates"))
+    )
+    stored_days = stored_model_rows(top_ctr_model, top_products_model).select("model", *day).distinct()
+    return expected.join(stored_days, ["model", *day], "left_anti")
