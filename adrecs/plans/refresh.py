@@ -25,7 +25,7 @@ from adrecs.operators.ranking import ctr_from_counts, top_ctr, top_products, wit
 from adrecs.operators.upsert import check_model_rows, stage, upsert_model
 from adrecs.parallel import run_together
 from adrecs.sources.files import path_exists
-from adrecs.sources.models import conform_model_rows, read_model
+from adrecs.sources.models import conform_model_rows, create_model_table, read_model
 
 MODEL_COLUMNS = ["model", "advertiser_id", "product_id", "date", "ctr", "views"]
 
@@ -247,6 +247,11 @@ def replay_daily_refreshes(
     The replay therefore computes every run's rankings in one distributed
     plan (see ``replay_rankings``) and upserts the result once.
     """
-    ctr_rows, product_rows = replay_rankings(ads, views, advertiser_ids, run_days)
-    _upsert_both(spark, ctr_rows, product_rows, ctr_table, products_table, run_dir)
+    days = sorted(set(run_days))
+    if days:
+        ctr_rows, product_rows = replay_rankings(ads, views, advertiser_ids, days)
+        _upsert_both(spark, ctr_rows, product_rows, ctr_table, products_table, run_dir)
+    else:
+        create_model_table(spark, ctr_table, S.TOP_CTR)
+        create_model_table(spark, products_table, S.TOP_PRODUCT)
     return tagged_models(spark, ctr_table, products_table)

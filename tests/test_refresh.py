@@ -151,3 +151,12 @@ def test_failed_incremental_run_keeps_the_old_moment(spark, scratch, monkeypatch
     monkeypatch.undo()
     refresh.incremental_refresh_models(*args, f"{scratch}/w1", state, since=start)
     assert refresh.last_run_moment(spark, state) is not None
+
+
+def test_replay_without_run_days_changes_nothing(spark, scratch):
+    ctr = f"{scratch}/ctr"
+    spark.createDataFrame([("A", "p", 1.0, dt.date(2024, 1, 1))], S.TOP_CTR_MODEL).write.partitionBy("date").parquet(ctr)
+    out = refresh.replay_daily_refreshes(
+        spark, ads_df(spark), views_df(spark), active_df(spark), ctr, f"{scratch}/prod", [], f"{scratch}/w"
+    )
+    assert [(r.model, r.product_id) for r in out.collect()] == [("TopCTR", "p")]
