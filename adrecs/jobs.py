@@ -103,48 +103,58 @@ def rejected_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_ad_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks and impressions per advertiser, product and day over all ad rows."""
     return counts.daily_ad_counts(_t(tables_dir).ads_views(spark))
 
 
 def daily_product_view_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page views per advertiser, product and day over all view rows."""
     return counts.daily_product_view_counts(_t(tables_dir).product_views(spark))
 
 
 def advertiser_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per active advertiser and day: impressions, clicks, views and overall CTR."""
     t = _t(tables_dir)
     return logs.advertiser_daily_summary(t.ads_views(spark), t.product_views(spark), t.advertiser_ids(spark))
 
 
 def advertiser_traffic_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each advertiser id's row count and share of each log, and whether it is listed."""
     t = _t(tables_dir)
     return logs.advertiser_traffic_share(t.ads_views(spark), t.product_views(spark), t.advertiser_ids(spark))
 
 
 def inactive_advertiser_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per unlisted (or null) advertiser id: what the active filter drops."""
     t = _t(tables_dir)
     return logs.inactive_advertiser_traffic(t.ads_views(spark), t.product_views(spark), t.advertiser_ids(spark))
 
 
 def active_advertisers_without_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed advertisers without any row in either log."""
     t = _t(tables_dir)
     return logs.active_advertisers_without_traffic(t.ads_views(spark), t.product_views(spark), t.advertiser_ids(spark))
 
 
 def unmatched_event_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ad event types the ranking ignores, with their row counts."""
     return logs.unmatched_event_types(_t(tables_dir).ads_views(spark))
 
 
 def log_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per log: rows and counts of each defect class."""
     t = _t(tables_dir)
     return logs.log_quality_summary(t.ads_views(spark), t.product_views(spark), t.advertiser_ids(spark))
 
 
 def duplicate_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of identical log rows with their number of copies."""
     t = _t(tables_dir)
     return logs.duplicate_log_rows(t.ads_views(spark), t.product_views(spark))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per log, day and landing delay in days."""
     t = _t(tables_dir)
     return logs.late_arrivals(t.ads_views(spark), t.product_views(spark))
 
@@ -183,38 +193,45 @@ def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ctr_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every TopCTR candidate with its rank, before the cut at 20."""
     t = _t(tables_dir)
     return ranking.ctr_candidates(t.ads_views(spark), t.advertiser_ids(spark))
 
 
 def clicks_without_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TopCTR candidates clicked without any impression that day."""
     t = _t(tables_dir)
     return ranking.clicks_without_impressions(t.ads_views(spark), t.advertiser_ids(spark))
 
 
 def ctr_above_one(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TopCTR candidates with more clicks than impressions."""
     t = _t(tables_dir)
     return ranking.ctr_above_one(t.ads_views(spark), t.advertiser_ids(spark))
 
 
 def ties_at_cut(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Advertiser-days whose cut at 20 falls inside a tie, per model."""
     t = _t(tables_dir)
     return ranking.ties_at_cut(t.ads_views(spark), t.product_views(spark), t.advertiser_ids(spark))
 
 
 def weekly_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 20 most viewed products per active advertiser over the seven days ending on the latest day."""
     t = _t(tables_dir)
     as_of = latest_traffic_day(spark, tables_dir)
     return ranking.weekly_top_products(t.product_views(spark), t.advertiser_ids(spark), as_of)
 
 
 def weekly_top_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 20 CTR products per active advertiser over the seven days ending on the latest day."""
     t = _t(tables_dir)
     as_of = latest_traffic_day(spark, tables_dir)
     return ranking.weekly_top_ctr(t.ads_views(spark), t.advertiser_ids(spark), as_of)
 
 
 def top_advertisers_by_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten active advertisers with most clicks over the seven days ending on the latest day."""
     t = _t(tables_dir)
     as_of = latest_traffic_day(spark, tables_dir)
     return ranking.top_advertisers_by_clicks(
@@ -223,16 +240,19 @@ def top_advertisers_by_clicks(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def approx_distinct_products_per_advertiser(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch estimate of distinct products viewed per active advertiser."""
     t = _t(tables_dir)
     return approx.approx_distinct_products_per_advertiser(t.product_views(spark), t.advertiser_ids(spark))
 
 
 def approx_daily_distinct_products_viewed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch estimate of distinct products viewed per active advertiser and day."""
     t = _t(tables_dir)
     return approx.approx_daily_distinct_products_viewed(t.product_views(spark), t.advertiser_ids(spark))
 
 
 def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate daily top 20 most viewed products, from a frequent-items sketch."""
     t = _t(tables_dir)
     return approx.approx_top_products(t.product_views(spark), t.advertiser_ids(spark))
 
@@ -246,6 +266,7 @@ def _models(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every advertiser's ordered lists under both models for the latest day."""
     return reports.recommendations(*_models(spark, tables_dir), latest_traffic_day(spark, tables_dir))
 
 
@@ -258,46 +279,57 @@ def recommendations_for_advertiser(spark: SparkSession, tables_dir: str) -> Data
 
 
 def recommendations_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordered lists for every advertiser, model and stored day."""
     return reports.recommendations_by_day(*_models(spark, tables_dir))
 
 
 def advertisers_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of distinct advertisers ever stored in either table."""
     return reports.advertisers_count(*_models(spark, tables_dir))
 
 
 def approx_advertisers_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of the number of stored advertisers."""
     return reports.approx_advertisers_count(*_models(spark, tables_dir))
 
 
 def advertiser_variation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five advertisers with most distinct products recommended on the latest day."""
     return reports.advertiser_variation(*_models(spark, tables_dir), latest_traffic_day(spark, tables_dir))
 
 
 def advertiser_variation_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct products recommended per advertiser and stored day."""
     return reports.advertiser_variation_by_day(*_models(spark, tables_dir))
 
 
 def model_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products both models recommend per advertiser on the latest day."""
     return reports.model_overlap(*_models(spark, tables_dir), latest_traffic_day(spark, tables_dir))
 
 
 def model_overlap_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products both models recommend per advertiser and stored day."""
     return reports.model_overlap_by_day(*_models(spark, tables_dir))
 
 
 def model_agreement_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per advertiser and day: rows per model, shared products and their share."""
     return reports.model_agreement_by_day(*_models(spark, tables_dir))
 
 
 def stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three global statistics of the latest day in one row."""
     return reports.stats(*_models(spark, tables_dir), latest_traffic_day(spark, tables_dir))
 
 
 def history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows of both models from the latest day minus seven on, as flat rows."""
     return reports.history(*_models(spark, tables_dir), latest_traffic_day(spark, tables_dir))
 
 
 def history_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each advertiser's recent lists nested as day, model and ordered products."""
     return reports.history_nested(*_models(spark, tables_dir), latest_traffic_day(spark, tables_dir))
 
 
@@ -323,31 +355,38 @@ def scan_stored_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stored_model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All stored rows of both tables, tagged by model."""
     return stored.stored_model_rows(*_models(spark, tables_dir))
 
 
 def model_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null counts per column and repeated keys of both stored tables."""
     return stored.constraint_violations(*_models(spark, tables_dir))
 
 
 def stored_days_over_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored advertiser-days holding more than 20 products, per model."""
     return stored.stored_days_over_limit(*_models(spark, tables_dir))
 
 
 def future_dated_stored_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows dated after the latest traffic day."""
     return stored.future_dated_stored_rows(*_models(spark, tables_dir), latest_traffic_day(spark, tables_dir))
 
 
 def ranking_churn_day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products entered, dropped and kept per model, advertiser and day."""
     return stored.ranking_churn_day_over_day(*_models(spark, tables_dir))
 
 
 def product_days_in_top_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored days per model, advertiser and product over the seven days ending on the latest day."""
     as_of = latest_traffic_day(spark, tables_dir)
     return stored.product_days_in_top_list(*_models(spark, tables_dir), as_of - dt.timedelta(days=6), as_of)
 
 
 def stale_stored_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows of re-ranked days that a fresh ranking no longer holds."""
     t = _t(tables_dir)
     return audit.stale_stored_rows(
         t.ads_views(spark), t.product_views(spark), t.advertiser_ids(spark), *_models(spark, tables_dir)
@@ -355,6 +394,7 @@ def stale_stored_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stored_vs_recomputed_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored values that differ from a recomputation over the current logs."""
     t = _t(tables_dir)
     return audit.stored_vs_recomputed_drift(t.ads_views(spark), t.product_views(spark), *_models(spark, tables_dir))
 
@@ -368,6 +408,7 @@ def missing_stored_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listed advertiser: products viewed, ever recommended, and both."""
     t = _t(tables_dir)
     return audit.catalog_coverage(t.product_views(spark), t.advertiser_ids(spark), *_models(spark, tables_dir))
 
@@ -426,10 +467,12 @@ def _upsert_one(spark: SparkSession, tables_dir: str, model: S.Model) -> DataFra
 
 
 def upsert_top_ctr_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """top_ctr_model after upserting fresh TopCTR rows into a copy of it."""
     return _upsert_one(spark, tables_dir, S.TOP_CTR)
 
 
 def upsert_top_products_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """top_products_model after upserting fresh TopProduct rows into a copy of it."""
     return _upsert_one(spark, tables_dir, S.TOP_PRODUCT)
 
 
