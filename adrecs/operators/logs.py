@@ -134,10 +134,15 @@ def _quality(log: DataFrame, source: str, has_type: bool, listed: ActiveList) ->
         unknown.alias("unknown_type"),
         F.sum(n - 1).cast("bigint").alias("repeated"),
     )
-    per_id = log.where(F.col("advertiser_id").isNotNull()).groupBy("advertiser_id").agg(
-        F.count(F.lit(1)).alias("rows_of_id")
+    # Rolled up from the groups above, so the log is scanned and shuffled once.
+    per_id = groups.groupBy("advertiser_id").agg(F.sum(n).alias("rows_of_id"))
+    # A left join that flags listed ids stays above the shared aggregate (an
+    # anti join or a filter would be pushed below it), so both branches reuse
+    # one shuffle of the log.
+    not_listed = ~F.col("listed") & F.col("advertiser_id").isNotNull()
+    unlisted = listed.flag(per_id).agg(
+        F.coalesce(F.sum(F.when(not_listed, F.col("rows_of_id"))), F.lit(0)).cast("bigint").alias("unlisted")
     )
-    unlisted = listed.drop(per_id).agg(F.coalesce(F.sum("rows_of_id"), F.lit(0)).cast("bigint").alias("unlisted"))
     # Two global aggregates of one row each: the cross join is 1 x 1.
     return defects.crossJoin(unlisted).select(
         F.lit(source).alias("source"),
