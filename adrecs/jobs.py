@@ -550,7 +550,8 @@ def stream_rejected_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ads_q.unionByName(views_q).select(*conform.REJECTED_COLUMNS)
 
 
-def _run_ranker(spark: SparkSession, tables_dir: str, kind: str, lists: bool, model: bool) -> str:
+def _start_ranker(spark: SparkSession, tables_dir: str, kind: str, lists: bool, model: bool):
+    """Start one ranking stream over a landed log; returns (run folder, query)."""
     run = new_run_dir(spark, f"stream_{kind}")
     ads, views = _streams(spark, tables_dir)
     listed = streaming.frozen_active_list(_t(tables_dir).advertiser_ids(spark))
@@ -564,7 +565,12 @@ def _run_ranker(spark: SparkSession, tables_dir: str, kind: str, lists: bool, mo
     )
     start = streaming.start_ad_ranker if kind == "ads" else streaming.start_view_ranker
     stream = ads if kind == "ads" else views
-    streaming.run_until_caught_up([start(spark, stream, listed, tables, f"{run}/checkpoint", _CAUGHT_UP)])
+    return run, start(spark, stream, listed, tables, f"{run}/checkpoint", _CAUGHT_UP)
+
+
+def _run_ranker(spark: SparkSession, tables_dir: str, kind: str, lists: bool, model: bool) -> str:
+    run, query = _start_ranker(spark, tables_dir, kind, lists, model)
+    streaming.run_until_caught_up([query])
     return run
 
 
@@ -594,8 +600,10 @@ def stream_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_refresh_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both stored tables kept current by two streams that upsert re-ranked days."""
-    ctr_run = _run_ranker(spark, tables_dir, "ads", lists=False, model=True)
-    views_run = _run_ranker(spark, tables_dir, "views", lists=False, model=True)
+    ctr_run, ctr_query = _start_ranker(spark, tables_dir, "ads", lists=False, model=True)
+    views_run, views_query = _start_ranker(spark, tables_dir, "views", lists=False, model=True)
+    # Both streams run at the same time; each owns its table.
+    streaming.run_until_caught_up([ctr_query, views_query])
     return refresh.tagged_models(
         spark, f"{ctr_run}/tables/{S.TOP_CTR.table}", f"{views_run}/tables/{S.TOP_PRODUCT.table}"
     )
