@@ -56,3 +56,32 @@ def test_approx_top_products_bounds(spark, tables):
         for p, v in true.items():
             if v > v20 + 0.002 * n:
                 assert p in returned
+
+
+def test_approx_top_products_when_the_sketch_is_full(spark):
+    """One advertiser-day with far more distinct products than the sketch keeps."""
+    import datetime as dt
+
+    from adrecs import schemas as S
+
+    landed = dt.datetime(2024, 12, 10, 1, tzinfo=dt.timezone.utc)
+    # Made-up views: 400k rows over about 50k products with a heavy head.
+    views = spark.range(400_000).select(
+        F.lit("A").alias("advertiser_id"),
+        F.concat(F.lit("p"), F.floor(F.pow(F.rand(seed=5), F.lit(4)) * 50_000).cast("string")).alias("product_id"),
+        F.lit("2024-12-10").alias("date"),
+        F.lit(landed).alias("received_at"),
+    )
+    ids = spark.createDataFrame([("A",)], S.ADVERTISER_IDS)
+    true = {r.product_id: r.views for r in ranking.view_candidates(views, ids).collect()}
+    assert len(true) > 4 * approx.sketch_size()
+    n = sum(true.values())
+    v20 = sorted(true.values(), reverse=True)[19]
+    got = {r.product_id: r.views_estimate for r in approx.approx_top_products(views, ids).collect()}
+    assert len(got) == 20
+    for p, e in got.items():
+        assert abs(e - true.get(p, 0)) <= 0.001 * n
+        assert true.get(p, 0) >= v20 - 0.002 * n
+    for p, v in true.items():
+        if v > v20 + 0.002 * n:
+            assert p in got
