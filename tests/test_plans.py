@@ -51,3 +51,16 @@ def test_lookups_prune_date_partitions(spark, data_dir, scratch):
         plan = _plan(df)
         filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
         assert len(filters) == 2 and all("date" in f for f in filters)
+
+
+def test_day_filter_reaches_the_scan(spark, data_dir):
+    """A backfill of chosen days filters log rows before they are counted."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    t = TableFolder(f"{data_dir}/sf0.001")
+    df = ranking.top_ctr(t.ads_views(spark), t.advertiser_ids(spark)).where(F.col("date").isin([dt.date(2026, 4, 5)]))
+    plan = _plan(df)
+    scan_filter = [line for line in plan.splitlines() if line.startswith("Condition") and "length(date" in line]
+    assert scan_filter and "2026-04-05" in scan_filter[0]
