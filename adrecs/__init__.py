@@ -14,6 +14,9 @@ the work.  Sub-packages:
 * ``operators`` -- filters, counts, rankings, upserts, reports and audits.
 * ``plans``     -- the end-to-end jobs (daily refresh, backfill, replay).
 * ``streaming`` -- Structured Streaming forms of the filter, counts and rankings.
+* ``jobs``      -- one runnable job per question over a folder of tables, also
+  reachable as ``python -m adrecs JOB TABLES_DIR``.
+* ``parallel``  -- submitting independent Spark jobs of one application together.
 """
 
 __all__ = ["schemas"]
