@@ -407,6 +407,14 @@ def missing_stored_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def refresh_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model, how the next daily refresh would change the stored table; nothing is written."""
+    t = _t(tables_dir)
+    return audit.refresh_preview(
+        t.ads_views(spark), t.product_views(spark), t.advertiser_ids(spark), *_models(spark, tables_dir)
+    )
+
+
 def catalog_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per listed advertiser: products viewed, ever recommended, and both."""
     t = _t(tables_dir)

@@ -132,3 +132,50 @@ def missing_stored_lists(
     )
     stored_days = stored_model_rows(top_ctr_model, top_products_model).select("model", *day).distinct()
     return expected.join(stored_days, ["model", *day], "left_anti")
+
+
+def refresh_preview(
+    ads: DataFrame,
+    views: DataFrame,
+    advertiser_ids: DataFrame | ActiveList,
+    top_ctr_model: DataFrame,
+    top_products_model: DataFrame,
+) -> DataFrame:
+    """How the next daily refresh would change each stored table, without writing.
+
+    Per model: ``inserted`` new keys, ``updated`` keys whose metric changes,
+    ``unchanged`` keys ranked again with the same metric, ``kept`` stored rows
+    of re-ranked days that leave the list but stay (nothing is deleted),
+    ``untouched`` stored rows of days without new rankings, and
+    ``rows_after`` the table's size afterwards.  Fresh and stored rows meet in
+    one aggregation by key; the re-ranked days (at most one per calendar day
+    and model) are broadcast.
+    """
+    listed = active(advertiser_ids)
+    fresh = (
+        top_ctr(ads, listed).select(F.lit(S.TOP_CTR.name).alias("model"), *S.KEY, F.col("ctr").alias("metric"))
+        .unionByName(
+            top_products(views, listed).select(
+                F.lit(S.TOP_PRODUCT.name).alias("model"), *S.KEY, F.col("views").cast("double").alias("metric")
+            )
+        )
+    )
+    stored = stored_model_rows(top_ctr_model, top_products_model)
+    both = (
+        fresh.select("model", *S.KEY, F.col("metric").alias("new"), F.lit(None).cast("double").alias("old"))
+        .unionByName(stored.select("model", *S.KEY, F.lit(None).cast("double").alias("new"), F.col("metric").alias("old")))
+        .groupBy("model", *S.KEY)
+        .agg(F.max("new").alias("new"), F.max("old").alias("old"), F.count("new").alias("n_new"))
+    )
+    reranked_days = fresh.select("model", "date").distinct().withColumn("reranked", F.lit(True))
+    flagged = both.join(F.broadcast(reranked_days), ["model", "date"], "left")
+    new, old = F.col("new"), F.col("old")
+    is_new = F.col("n_new") > 0
+    return flagged.groupBy("model").agg(
+        F.count_if(is_new & old.isNull()).alias("inserted"),
+        F.count_if(is_new & old.isNotNull() & (new != old)).alias("updated"),
+        F.count_if(is_new & old.isNotNull() & (new == old)).alias("unchanged"),
+        F.count_if(~is_new & F.col("reranked").isNotNull()).alias("kept"),
+        F.count_if(~is_new & F.col("reranked").isNull()).alias("untouched"),
+        F.count(F.lit(1)).alias("rows_after"),
+    )

@@ -160,3 +160,23 @@ def test_replay_without_run_days_changes_nothing(spark, scratch):
         spark, ads_df(spark), views_df(spark), active_df(spark), ctr, f"{scratch}/prod", [], f"{scratch}/w"
     )
     assert [(r.model, r.product_id) for r in out.collect()] == [("TopCTR", "p")]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_refresh_preview_matches_the_refresh(spark, data_dir, scratch, folder):
+    from adrecs.operators import audit, ranking
+    from adrecs.sources.catalog import TableFolder
+    from adrecs.sources.models import write_model_partitions
+
+    t = TableFolder(f"{data_dir}/{folder}")
+    ads, views, ids = t.ads_views(spark), t.product_views(spark), t.advertiser_ids(spark)
+    preview = {r.model: r for r in audit.refresh_preview(ads, views, ids, t.top_ctr_model(spark), t.top_products_model(spark)).collect()}
+    ctr, prod = f"{scratch}/ctr", f"{scratch}/prod"
+    write_model_partitions(t.top_ctr_model(spark), ctr, S.TOP_CTR)
+    write_model_partitions(t.top_products_model(spark), prod, S.TOP_PRODUCT)
+    after = refresh.refresh_models(spark, ads, views, ids, ctr, prod, f"{scratch}/w")
+    sizes = {r.model: r["count"] for r in after.groupBy("model").count().collect()}
+    fresh = {"TopCTR": ranking.top_ctr(ads, ids).count(), "TopProduct": ranking.top_products(views, ids).count()}
+    for model, row in preview.items():
+        assert row.rows_after == sizes[model]
+        assert row.inserted + row.updated + row.unchanged == fresh[model]
