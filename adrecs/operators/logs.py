@@ -12,6 +12,7 @@ from adrecs.functions.dates import day_is_timed, parse_day, utc_date
 from adrecs.operators.active import ActiveList, active
 from adrecs.operators.counts import counted_ad_rows, counted_view_rows
 from adrecs.parallel import run_together
+from adrecs.sources.files import write_csv
 
 LOG_COLUMNS = ["source", "advertiser_id", "product_id", "type", "date", "received_at"]
 
@@ -46,13 +47,28 @@ def filter_active_logs(ads: DataFrame, views: DataFrame, advertiser_ids: DataFra
     return tagged_logs(filter_active(ads, listed), filter_active(views, listed)).select(*LOG_COLUMNS)
 
 
-def write_filtered_logs(ads: DataFrame, views: DataFrame, advertiser_ids, ads_out: str, views_out: str) -> None:
-    """Write the filtered ad and view logs as Parquet, replacing previous outputs."""
+def write_filtered_logs(
+    ads: DataFrame, views: DataFrame, advertiser_ids, ads_out: str, views_out: str, fmt: str = "parquet"
+) -> None:
+    """Write the filtered ad and view logs, replacing previous outputs.
+
+    ``fmt`` is ``parquet`` or ``csv`` (headered, values written as they are,
+    readable again with ``sources.logs`` and ``fmt="csv"``).
+    """
     listed = active(advertiser_ids)
+
+    def write(rows: DataFrame, path: str) -> None:
+        if fmt == "csv":
+            write_csv(rows, path)
+        elif fmt == "parquet":
+            rows.write.mode("overwrite").parquet(path)
+        else:
+            raise ValueError(f"unsupported format {fmt!r}")
+
     # The two logs are independent: write them as two concurrent Spark jobs.
     run_together(
-        lambda: filter_active(ads, listed).write.mode("overwrite").parquet(ads_out),
-        lambda: filter_active(views, listed).write.mode("overwrite").parquet(views_out),
+        lambda: write(filter_active(ads, listed), ads_out),
+        lambda: write(filter_active(views, listed), views_out),
     )
 
 

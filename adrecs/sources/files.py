@@ -50,8 +50,9 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write a headered CSV folder, replacing the previous one.
 
     Values are written as they are: leading and trailing spaces are kept
-    (Spark trims them by default when writing CSV), and an empty string is
-    quoted so that it reads back as empty text rather than as null.
+    (Spark trims them by default when writing CSV).  An empty string is
+    written quoted; reading CSV logs treats an empty field as missing, so it
+    reads back as null, like an absent value.
     """
     (
         df.write.mode("overwrite")

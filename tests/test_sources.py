@@ -41,3 +41,17 @@ def test_csv_round_trip_keeps_spaces(spark, scratch):
     write_csv(df, f"{scratch}/ads")
     back = sorted(read_ads_views(spark, f"{scratch}/ads", fmt="csv").collect())
     assert back == sorted(df.collect())
+
+
+def test_filtered_logs_as_csv_read_back_unchanged(spark, scratch):
+    from adrecs.operators.logs import filter_active_logs, write_filtered_logs
+    from adrecs.sources.logs import read_product_views
+    from compare import bag
+    from fixtures import active_df, ads_df, views_df
+
+    write_filtered_logs(ads_df(spark), views_df(spark), active_df(spark), f"{scratch}/a", f"{scratch}/v", fmt="csv")
+    back = read_product_views(spark, f"{scratch}/v", fmt="csv")
+    expected = filter_active_logs(ads_df(spark), views_df(spark), active_df(spark)).where("source = 'product_views'")
+    # CSV reading treats an empty field as missing, so an empty id comes back null.
+    expected = expected.drop("source", "type").replace("", None, subset=["product_id"])
+    assert bag(back.collect()) == bag(expected.collect())
