@@ -34,6 +34,7 @@ from adrecs.operators.conform import rejected_rows
 from adrecs.operators.counts import ad_counts, counted_ad_rows, counted_view_rows
 from adrecs.operators.ranking import ctr_from_counts, with_rank
 from adrecs.operators.upsert import stage, upsert_model
+from adrecs.sources.files import path_exists
 from adrecs.streaming.tables import read_table, rewrite_dates
 
 AD_COUNTS = T.StructType(
@@ -175,8 +176,17 @@ class _DailyRanker:
         dates = sorted(r["date"] for r in inc.select("date").distinct().collect())
         if not dates:
             return
+        # Before the first batch there is no counts table: the increments are the counts.
+        first = not path_exists(spark, t.counts)
         rewrite_dates(
-            spark, t.counts, self.counts_schema, dates, lambda old: self.merge(old, inc), batch_dir, "counts", KEY_ORDER
+            spark,
+            t.counts,
+            self.counts_schema,
+            dates,
+            lambda old: inc if first else self.merge(old, inc),
+            batch_dir,
+            "counts",
+            KEY_ORDER,
         )
         touched = inc.select("advertiser_id", "date").distinct()
         counts = read_table(spark, t.counts, self.counts_schema).where(F.col("date").isin(dates))
