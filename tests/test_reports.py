@@ -130,3 +130,13 @@ def test_as_of_defaults_to_today(spark):
     ctr = spark.createDataFrame(rows, S.TOP_CTR_MODEL)
     prod = spark.createDataFrame([], S.TOP_PRODUCTS_MODEL)
     assert [r.recommendations for r in reports.recommendations(ctr, prod).collect()] == [["p"]]
+
+
+def test_documents_written_as_json_lines(spark, models, scratch):
+    import json
+
+    docs = reports.recommendation_documents(*models, AS_OF)
+    reports.write_documents(docs, f"{scratch}/docs")
+    lines = [json.loads(r.value) for r in spark.read.text(f"{scratch}/docs").collect()]
+    assert sorted(map(json.dumps, lines)) == sorted(json.dumps(json.loads(r.document)) for r in docs.collect())
+    assert all(set(d) == {"advertiser", "model", "recommendations"} for d in lines)
