@@ -26,8 +26,8 @@ CLASSES = 40
 #: Frequent words that are symbols of their own in clustering, and groups of all other words.
 HEAD_SYMBOLS = 500
 TAIL_SYMBOLS = 512
-#: Frequent words whose counts every task holds (about 5 MB); the counts of the rest are joined.
-KNOWN_HERE = 400_000
+#: Frequent words whose counts every task holds (6 MB at most); the counts of the rest are joined.
+KNOWN_HERE = 250_000
 ADDED = 0.1
 _END = HEAD_SYMBOLS + TAIL_SYMBOLS
 #: A stand-in for the hash of the end of a text.
@@ -229,6 +229,13 @@ def _names(schema: str) -> list[str]:
     return [x.split()[0] for x in schema.split(", ")]
 
 
+def _frequent(counts: DataFrame) -> DataFrame:
+    """The words at least as frequent as the rarest frequency of which ``KNOWN_HERE`` words leave room."""
+    kinds = counts.groupBy("n").agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)
+    fitting = kinds[kinds["words"].cumsum() <= KNOWN_HERE]
+    return counts.where(F.col("n") >= int(fitting["n"].min() if len(fitting) else 0))
+
+
 def class_language_model(documents: DataFrame, training: Column) -> DataFrame:
     """Score every text; learn from the rows where ``training`` is true.
 
@@ -247,7 +254,7 @@ def class_language_model(documents: DataFrame, training: Column) -> DataFrame:
     counts = staged(counted.groupBy("word", "tail").agg(F.sum("n").alias("n")), "word-counts")
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
 
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_HERE).toPandas()
+    top = _frequent(counts).toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
     if not (top["tail"] == -1).any():
         top.loc[len(top)] = [int(np.array([_END_WORD]).view(np.int64)[0]), -1, int(size.tokens and counts.where("tail = -1").agg(F.sum("n")).first()[0])]
     words = top["word"].to_numpy(np.int64).view(np.uint64)
