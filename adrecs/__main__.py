@@ -1,6 +1,6 @@
 """Run one job over a folder of tables from the command line.
 
-    python -m adrecs JOB TABLES_DIR [--out PATH] [--show N]
+    python -m adrecs JOB TABLES_DIR [--as-of DAY] [--advertiser ID] [--model NAME] [--out PATH] [--show N]
 
 JOB is any public function of ``adrecs.jobs`` (for example ``refresh_models``
 or ``top_ctr``).  With ``--out`` the result is written there as Parquet;
@@ -12,6 +12,7 @@ jobs that stage tables need ``spark.checkpoint.dir`` to name shared storage.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 
 from pyspark.sql import SparkSession
@@ -23,7 +24,7 @@ def job_names() -> list[str]:
     return sorted(
         name
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-        if fn.__module__ == jobs.__name__ and not name.startswith("_") and name != "latest_traffic_day"
+        if fn.__module__ == jobs.__name__ and not name.startswith("_") and name not in ("latest_traffic_day", "lookup_day", "refresh_stored_tables")
     )
 
 
@@ -33,9 +34,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables_dir", help="folder holding the five input tables")
     parser.add_argument("--out", help="write the result here as Parquet, replacing what is there")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    parser.add_argument("--as-of", type=dt.date.fromisoformat, help="day to answer for (yyyy-mm-dd), where the job takes one")
+    parser.add_argument("--advertiser", help="advertiser id, where the job takes one")
+    parser.add_argument("--model", help="TopCTR or TopProduct, where the job takes one")
     args = parser.parse_args(argv)
+    chosen = {k: v for k in ("as_of", "advertiser", "model") if (v := getattr(args, k)) is not None}
+    if unknown := chosen.keys() - inspect.signature(getattr(jobs, args.job)).parameters:
+        parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
     spark = SparkSession.builder.appName(f"adrecs-{args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.tables_dir)
+    result = getattr(jobs, args.job)(spark, args.tables_dir, **chosen)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

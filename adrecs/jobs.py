@@ -10,8 +10,8 @@ storage; the input folder is only read.
 
 Parameters the lookups need are derived from the tables:
 
-* ``as_of`` -- the latest valid day in the ad log, i.e. the last day the
-  nightly job ranked;
+* ``as_of`` -- for lookups in the stored tables a day near their end, for jobs
+  over the logs the latest valid day; most jobs accept another one;
 * ``since`` -- midnight UTC at the start of ``as_of``, the moment of the
   previous nightly run;
 * day ranges -- the seven days ending on ``as_of``.
@@ -41,23 +41,33 @@ def _t(tables_dir: str) -> TableFolder:
     return TableFolder(tables_dir)
 
 
-_LATEST_DAY: dict[tuple[str, str], dt.date] = {}
+#: Rankings are stored for up to this many days ahead of the day that lookups answer for.
+STORED_AHEAD_DAYS = 3
+
+
+def _latest_day(log: DataFrame) -> dt.date:
+    day = log.select(F.max(parse_day("date")).alias("d")).first()["d"]
+    if day is None:
+        raise ValueError("the log has no valid day")
+    return day
 
 
 def latest_traffic_day(spark: SparkSession, tables_dir: str) -> dt.date:
-    """The latest valid day of the ad log: the day lookups are answered for.
+    """The latest valid day of the ad log."""
+    return _latest_day(_t(tables_dir).ads_views(spark))
+
 
-    Found with one aggregate over the log's date column, then remembered for
-    the session and folder, so a series of lookups scans the log once.
+def lookup_day(spark: SparkSession, tables_dir: str) -> dt.date:
+    """The day that lookups answer for by default, found in the stored tables alone.
+
+    It lies a few days before the last stored day, so that there are stored
+    rows before and after it.
     """
-    key = (spark.sparkContext.applicationId, tables_dir)
-    if key not in _LATEST_DAY:
-        ads = _t(tables_dir).ads_views(spark)
-        day = ads.select(F.max(parse_day("date")).alias("d")).first()["d"]
-        if day is None:
-            raise ValueError(f"{tables_dir}: the ad log has no valid day")
-        _LATEST_DAY[key] = day
-    return _LATEST_DAY[key]
+    days = [m.select("date") for m in _models(spark, tables_dir)]
+    last = days[0].unionByName(days[1]).agg(F.max("date").alias("d")).first()["d"]
+    if last is None:
+        raise ValueError(f"{tables_dir}: the stored tables are empty")
+    return last - dt.timedelta(days=STORED_AHEAD_DAYS)
 
 
 def _midnight(day: dt.date) -> dt.datetime:
@@ -169,27 +179,29 @@ def dates_touched_since(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- rankings
 
 
-def _staged_list(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
-    """Write a staged list as a headered CSV folder and read it back with its schema.
+def _staged_list(spark: SparkSession, rows: DataFrame, name: str, path: str | None) -> DataFrame:
+    """Write a staged list as a headered CSV folder, replacing the previous one, and read it back.
 
-    The file lists rows by advertiser, day and rank; a staged list holds at
-    most 20 rows per advertiser-day, so the ordering sort is small.
+    Each file lists its rows by advertiser, day and rank.  Ids may hold line
+    breaks or be empty, so the list -- at most 20 rows per advertiser-day -- is
+    read across line ends and an empty field is an empty id.
     """
-    path = f"{new_run_dir(spark, 'staged')}/{name}"
-    write_csv(rows.orderBy("advertiser_id", "date", "rank"), path)
-    return spark.read.schema(rows.schema).option("header", True).csv(path)
+    path = path or f"{new_run_dir(spark, 'staged')}/{name}"
+    write_csv(rows.sortWithinPartitions("advertiser_id", "date", "rank"), path)
+    read = spark.read.schema(rows.schema).option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    return read.fillna("", ["advertiser_id", "product_id"])
 
 
-def top_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The staged TopCTR list, written as CSV and read back."""
+def top_ctr(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The staged TopCTR list, written as CSV to ``out`` or a new folder and read back."""
     t = _t(tables_dir)
-    return _staged_list(spark, ranking.top_ctr(t.ads_views(spark), t.advertiser_ids(spark)), "top_ctr")
+    return _staged_list(spark, ranking.top_ctr(t.ads_views(spark), t.advertiser_ids(spark)), "top_ctr", out)
 
 
-def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The staged TopProduct list, written as CSV and read back."""
+def top_products(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The staged TopProduct list, written as CSV to ``out`` or a new folder and read back."""
     t = _t(tables_dir)
-    return _staged_list(spark, ranking.top_products(t.product_views(spark), t.advertiser_ids(spark)), "top_products")
+    return _staged_list(spark, ranking.top_products(t.product_views(spark), t.advertiser_ids(spark)), "top_products", out)
 
 
 def ctr_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,11 +228,11 @@ def ties_at_cut(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.ties_at_cut(t.ads_views(spark), t.product_views(spark), t.advertiser_ids(spark))
 
 
-def weekly_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top 20 most viewed products per active advertiser over the seven days ending on the latest day."""
+def weekly_top_products(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Top 20 most viewed products per active advertiser over seven days, by default the last of the log."""
     t = _t(tables_dir)
-    as_of = latest_traffic_day(spark, tables_dir)
-    return ranking.weekly_top_products(t.product_views(spark), t.advertiser_ids(spark), as_of)
+    views = t.product_views(spark)
+    return ranking.weekly_top_products(views, t.advertiser_ids(spark), as_of or _latest_day(views))
 
 
 def weekly_top_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,17 +277,24 @@ def _models(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
     return t.top_ctr_model(spark), t.top_products_model(spark)
 
 
-def recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every advertiser's ordered lists under both models for the latest day."""
-    return reports.recommendations(*_models(spark, tables_dir), latest_traffic_day(spark, tables_dir))
+def recommendations(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Every advertiser's ordered lists under both models for the lookup day."""
+    return reports.recommendations(*_models(spark, tables_dir), as_of or lookup_day(spark, tables_dir))
 
 
-def recommendations_for_advertiser(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """TopCTR lookup for the smallest advertiser id holding TopCTR rows on the latest day."""
-    as_of = latest_traffic_day(spark, tables_dir)
-    ctr, _ = _models(spark, tables_dir)
-    adv = ctr.where(F.col("date") == F.lit(as_of)).agg(F.min("advertiser_id").alias("a")).first()["a"]
-    return reports.recommendations_for_advertiser(ctr, adv, S.TOP_CTR.name, as_of)
+def recommendations_for_advertiser(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date | None = None,
+    advertiser: str | None = None,
+    model: str = S.TOP_CTR.name,
+) -> DataFrame:
+    """One advertiser's list under one model; by default the smallest id that has one that day."""
+    as_of = as_of or lookup_day(spark, tables_dir)
+    rows = _t(tables_dir).model(spark, S.model_named(model))
+    if advertiser is None:
+        advertiser = rows.where(F.col("date") == F.lit(as_of)).agg(F.min("advertiser_id").alias("a")).first()["a"]
+    return reports.recommendations_for_advertiser(rows, advertiser, model, as_of)
 
 
 def recommendations_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -293,9 +312,9 @@ def approx_advertisers_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.approx_advertisers_count(*_models(spark, tables_dir))
 
 
-def advertiser_variation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The five advertisers with most distinct products recommended on the latest day."""
-    return reports.advertiser_variation(*_models(spark, tables_dir), latest_traffic_day(spark, tables_dir))
+def advertiser_variation(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """The five advertisers with most distinct products recommended on the lookup day."""
+    return reports.advertiser_variation(*_models(spark, tables_dir), as_of or lookup_day(spark, tables_dir))
 
 
 def advertiser_variation_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -303,9 +322,9 @@ def advertiser_variation_by_day(spark: SparkSession, tables_dir: str) -> DataFra
     return reports.advertiser_variation_by_day(*_models(spark, tables_dir))
 
 
-def model_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Products both models recommend per advertiser on the latest day."""
-    return reports.model_overlap(*_models(spark, tables_dir), latest_traffic_day(spark, tables_dir))
+def model_overlap(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Products both models recommend per advertiser on the lookup day."""
+    return reports.model_overlap(*_models(spark, tables_dir), as_of or lookup_day(spark, tables_dir))
 
 
 def model_overlap_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -318,38 +337,53 @@ def model_agreement_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.model_agreement_by_day(*_models(spark, tables_dir))
 
 
-def stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three global statistics of the latest day in one row."""
-    return reports.stats(*_models(spark, tables_dir), latest_traffic_day(spark, tables_dir))
+def stats(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """The three global statistics of the lookup day in one row."""
+    return reports.stats(*_models(spark, tables_dir), as_of or lookup_day(spark, tables_dir))
+
 
+def history(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Stored rows of both models from the lookup day minus seven on, as flat rows."""
+    return reports.history(*_models(spark, tables_dir), as_of or lookup_day(spark, tables_dir))
 
-def history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored rows of both models from the latest day minus seven on, as flat rows."""
-    return reports.history(*_models(spark, tables_dir), latest_traffic_day(spark, tables_dir))
 
+def history_for_advertiser(
+    spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, advertiser: str | None = None
+) -> DataFrame:
+    """One advertiser's recent stored rows of both models, newest day first; by default the smallest stored id.
+
+    The id is compared as a value.  One without recent rows gives an empty result.
+    """
+    models = _models(spark, tables_dir)
+    if advertiser is None:
+        ids = models[0].select("advertiser_id").unionByName(models[1].select("advertiser_id"))
+        advertiser = ids.agg(F.min("advertiser_id").alias("a")).first()["a"]
+    rows = reports.history(*models, as_of or lookup_day(spark, tables_dir), advertisers=[advertiser])
+    return rows.orderBy(F.desc("date"))
 
-def history_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+def history_nested(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Each advertiser's recent lists nested as day, model and ordered products."""
-    return reports.history_nested(*_models(spark, tables_dir), latest_traffic_day(spark, tables_dir))
+    return reports.history_nested(*_models(spark, tables_dir), as_of or lookup_day(spark, tables_dir))
 
 
-def export_recommendation_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recommendation documents for the latest day, also written as JSON lines."""
-    docs = reports.recommendation_documents(*_models(spark, tables_dir), latest_traffic_day(spark, tables_dir))
+def export_recommendation_documents(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Recommendation documents for the lookup day, also written as JSON lines."""
+    docs = reports.recommendation_documents(*_models(spark, tables_dir), as_of or lookup_day(spark, tables_dir))
     reports.write_documents(docs, new_run_dir(spark, "recommendation_documents"))
     return docs
 
 
-def export_history_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """History documents as of the latest day, also written as JSON lines."""
-    docs = reports.history_documents(*_models(spark, tables_dir), latest_traffic_day(spark, tables_dir))
+def export_history_documents(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """History documents as of the lookup day, also written as JSON lines."""
+    docs = reports.history_documents(*_models(spark, tables_dir), as_of or lookup_day(spark, tables_dir))
     reports.write_documents(docs, new_run_dir(spark, "history_documents"))
     return docs
 
 
-def scan_stored_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored TopCTR rows of the seven days ending on the latest traffic day."""
-    as_of = latest_traffic_day(spark, tables_dir)
+def scan_stored_models(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Stored TopCTR rows of the seven days ending on the lookup day."""
+    as_of = as_of or lookup_day(spark, tables_dir)
     ctr, _ = _models(spark, tables_dir)
     return scan_model(ctr, S.TOP_CTR.name, None, as_of - dt.timedelta(days=6), as_of)
 
@@ -369,9 +403,9 @@ def stored_days_over_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.stored_days_over_limit(*_models(spark, tables_dir))
 
 
-def future_dated_stored_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored rows dated after the latest traffic day."""
-    return stored.future_dated_stored_rows(*_models(spark, tables_dir), latest_traffic_day(spark, tables_dir))
+def future_dated_stored_rows(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Stored rows dated after the lookup day."""
+    return stored.future_dated_stored_rows(*_models(spark, tables_dir), as_of or lookup_day(spark, tables_dir))
 
 
 def ranking_churn_day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -379,9 +413,9 @@ def ranking_churn_day_over_day(spark: SparkSession, tables_dir: str) -> DataFram
     return stored.ranking_churn_day_over_day(*_models(spark, tables_dir))
 
 
-def product_days_in_top_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored days per model, advertiser and product over the seven days ending on the latest day."""
-    as_of = latest_traffic_day(spark, tables_dir)
+def product_days_in_top_list(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Stored days per model, advertiser and product over the seven days ending on the lookup day."""
+    as_of = as_of or lookup_day(spark, tables_dir)
     return stored.product_days_in_top_list(*_models(spark, tables_dir), as_of - dt.timedelta(days=6), as_of)
 
 
@@ -435,6 +469,20 @@ def _copy_models(spark: SparkSession, tables_dir: str, run: str) -> tuple[str, s
     return paths[0], paths[1]
 
 
+def refresh_stored_tables(
+    spark: SparkSession, tables_dir: str, ctr_table: str, products_table: str, run_dir: str, fmt: str = "parquet"
+) -> DataFrame:
+    """The daily job on the caller's own stored tables: rank the folder's logs and upsert both rankings.
+
+    ``ctr_table`` and ``products_table`` are date-partitioned Parquet tables.
+    Repeating a stopped run with the same ``run_dir`` completes it.
+    """
+    t = TableFolder(tables_dir, fmt)
+    return refresh.refresh_models(
+        spark, t.ads_views(spark), t.product_views(spark), t.advertiser_ids(spark), ctr_table, products_table, run_dir
+    )
+
+
 def refresh_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily job over the whole logs, upserting into copies of the stored tables."""
     t = _t(tables_dir)

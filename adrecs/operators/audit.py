@@ -146,10 +146,9 @@ def refresh_preview(
     Per model: ``inserted`` new keys, ``updated`` keys whose metric changes,
     ``unchanged`` keys ranked again with the same metric, ``kept`` stored rows
     of re-ranked days that leave the list but stay (nothing is deleted),
-    ``untouched`` stored rows of days without new rankings, and
+    ``untouched`` stored rows of advertiser-days without new rankings, and
     ``rows_after`` the table's size afterwards.  Fresh and stored rows meet in
-    one aggregation by key; the re-ranked days (at most one per calendar day
-    and model) are broadcast.
+    one aggregation by key.
     """
     listed = active(advertiser_ids)
     fresh = (
@@ -167,8 +166,8 @@ def refresh_preview(
         .groupBy("model", *S.KEY)
         .agg(F.max("new").alias("new"), F.max("old").alias("old"), F.count("new").alias("n_new"))
     )
-    reranked_days = fresh.select("model", "date").distinct().withColumn("reranked", F.lit(True))
-    flagged = both.join(F.broadcast(reranked_days), ["model", "date"], "left")
+    reranked_days = fresh.select("model", "advertiser_id", "date").distinct().withColumn("reranked", F.lit(True))
+    flagged = both.join(reranked_days, ["model", "advertiser_id", "date"], "left")
     new, old = F.col("new"), F.col("old")
     is_new = F.col("n_new") > 0
     return flagged.groupBy("model").agg(

@@ -134,7 +134,7 @@ def _quality(log: DataFrame, source: str, has_type: bool, listed: ActiveList) ->
     n = F.col("n")
 
     def weighted(cond) -> F.Column:
-        return F.sum(F.when(cond, n).otherwise(F.lit(0))).cast("bigint")
+        return F.coalesce(F.sum(F.when(cond, n).otherwise(F.lit(0))), F.lit(0)).cast("bigint")
 
     day = parse_day("date")
     if has_type:
@@ -142,13 +142,13 @@ def _quality(log: DataFrame, source: str, has_type: bool, listed: ActiveList) ->
     else:
         unknown = F.lit(None).cast("bigint")
     defects = groups.agg(
-        F.sum(n).cast("bigint").alias("rows"),
+        F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("rows"),
         weighted(F.col("advertiser_id").isNull()).alias("null_advertiser"),
         weighted(F.col("product_id").isNull()).alias("null_product"),
         weighted(day.isNull()).alias("bad_date"),
         weighted(day_is_timed("date")).alias("timed_date"),
         unknown.alias("unknown_type"),
-        F.sum(n - 1).cast("bigint").alias("repeated"),
+        F.coalesce(F.sum(n - 1), F.lit(0)).cast("bigint").alias("repeated"),
     )
     # Rolled up from the groups above, so the log is scanned and shuffled once.
     per_id = groups.groupBy("advertiser_id").agg(F.sum(n).alias("rows_of_id"))

@@ -1,5 +1,5 @@
--- Products both models hold per advertiser on the latest traffic day.
+-- Products both models hold per advertiser on the lookup day.
 SELECT c.advertiser_id, count(*) AS overlapping_products
 FROM top_ctr_model c JOIN top_products_model v USING (advertiser_id, product_id, date)
-WHERE c.date = (SELECT max(CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?)?') AND substr(date, 1, 4) <> '0000' THEN try_cast(substr(date, 1, 10) AS DATE) END) FROM ads_views)
+WHERE c.date = (SELECT max(date) - 3 FROM (SELECT date FROM top_ctr_model UNION ALL SELECT date FROM top_products_model))
 GROUP BY c.advertiser_id

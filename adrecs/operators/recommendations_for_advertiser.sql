@@ -1,5 +1,5 @@
--- TopCTR list of the smallest advertiser id holding TopCTR rows on the latest traffic day.
-WITH d AS (SELECT (SELECT max(CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?)?') AND substr(date, 1, 4) <> '0000' THEN try_cast(substr(date, 1, 10) AS DATE) END) FROM ads_views) AS as_of),
+-- TopCTR list of the smallest advertiser id holding TopCTR rows on the lookup day.
+WITH d AS (SELECT (SELECT max(date) - 3 FROM (SELECT date FROM top_ctr_model UNION ALL SELECT date FROM top_products_model)) AS as_of),
 a AS (SELECT min(advertiser_id) AS adv FROM top_ctr_model, d WHERE date = as_of)
 SELECT advertiser_id, 'TopCTR' AS model, list(product_id ORDER BY ctr DESC, product_id) AS recommendations
 FROM top_ctr_model, d, a WHERE date = as_of AND advertiser_id = adv

@@ -32,10 +32,10 @@ fresh AS (
     SELECT 'TopCTR' AS model, advertiser_id, product_id, date, ctr AS metric FROM top_ctr_model
     UNION ALL SELECT 'TopProduct', advertiser_id, product_id, date, CAST(views AS DOUBLE) FROM top_products_model
 ), joined AS (
-    SELECT coalesce(f.model, s.model) AS model, coalesce(f.date, s.date) AS date,
+    SELECT coalesce(f.model, s.model) AS model, coalesce(f.date, s.date) AS date, advertiser_id,
            f.metric AS new, s.metric AS old, f.model IS NOT NULL AS is_new
     FROM fresh f FULL OUTER JOIN stored s USING (model, advertiser_id, product_id, date)
-), days AS (SELECT DISTINCT model, date FROM fresh)
+), days AS (SELECT DISTINCT model, advertiser_id, date FROM fresh)
 SELECT j.model,
        count(*) FILTER (WHERE is_new AND old IS NULL) AS inserted,
        count(*) FILTER (WHERE is_new AND old IS NOT NULL AND new <> old) AS updated,
@@ -43,5 +43,5 @@ SELECT j.model,
        count(*) FILTER (WHERE NOT is_new AND d.date IS NOT NULL) AS kept,
        count(*) FILTER (WHERE NOT is_new AND d.date IS NULL) AS untouched,
        count(*) AS rows_after
-FROM joined j LEFT JOIN days d ON d.model = j.model AND d.date = j.date
+FROM joined j LEFT JOIN days d ON d.model = j.model AND d.advertiser_id = j.advertiser_id AND d.date = j.date
 GROUP BY j.model

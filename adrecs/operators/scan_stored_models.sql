@@ -1,3 +1,3 @@
--- Stored TopCTR rows of the seven days ending on the latest traffic day.
+-- Stored TopCTR rows of the seven days ending on the lookup day.
 SELECT advertiser_id, product_id, date, ctr AS metric FROM top_ctr_model
-WHERE date BETWEEN (SELECT max(CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?)?') AND substr(date, 1, 4) <> '0000' THEN try_cast(substr(date, 1, 10) AS DATE) END) FROM ads_views) - 6 AND (SELECT max(CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?)?') AND substr(date, 1, 4) <> '0000' THEN try_cast(substr(date, 1, 10) AS DATE) END) FROM ads_views)
+WHERE date BETWEEN (SELECT max(date) - 3 FROM (SELECT date FROM top_ctr_model UNION ALL SELECT date FROM top_products_model)) - 6 AND (SELECT max(date) - 3 FROM (SELECT date FROM top_ctr_model UNION ALL SELECT date FROM top_products_model))

@@ -1,5 +1,5 @@
--- The three statistics of the latest traffic day in one row.
-WITH d AS (SELECT (SELECT max(CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?)?') AND substr(date, 1, 4) <> '0000' THEN try_cast(substr(date, 1, 10) AS DATE) END) FROM ads_views) AS as_of),
+-- The three statistics of the lookup day in one row.
+WITH d AS (SELECT (SELECT max(date) - 3 FROM (SELECT date FROM top_ctr_model UNION ALL SELECT date FROM top_products_model)) AS as_of),
 variation AS (
     SELECT advertiser_id, count(DISTINCT product_id) AS distinct_products
     FROM (SELECT 'TopCTR' AS model, advertiser_id, product_id, date, ctr AS metric FROM top_ctr_model

@@ -140,16 +140,18 @@ def incremental_refresh_models(
 
     ``since`` defaults to the moment recorded in ``state_dir`` by the last
     finished run; without one, everything is ranked.  The new moment -- the
-    latest landing time in the logs as read -- is appended to ``state_dir``
+    latest landing time in the logs at the first attempt -- is appended to ``state_dir``
     only after both tables are written, so a stopped run is redone from the
     old moment and the idempotent upsert neither loses nor repeats rows.
     """
     listed = active(advertiser_ids)
+    newest_row = ads.select("received_at").unionByName(views.select("received_at")).agg(F.max("received_at").alias("newest"))
     if since is None:
         since = last_run_moment(spark, state_dir)
-    newest = (
-        ads.select("received_at").unionByName(views.select("received_at")).agg(F.max("received_at").alias("m")).first()
-    )["m"]
+    # The first attempt fixes which rows the run covers; a repeated one reads the same rows.
+    span = stage(spark, newest_row.withColumn("since", F.lit(since).cast("timestamp")), f"{run_dir}/span").first()
+    since, newest = span["since"], span["newest"]
+    ads, views = (log.where(F.col("received_at").isNull() | (F.col("received_at") <= F.lit(newest))) for log in (ads, views))
     if since is None:
         ctr_rows, product_rows = top_ctr(ads, listed), top_products(views, listed)
     else:

@@ -57,6 +57,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -73,6 +74,7 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     df = (
         spark.read.option("header", True)
         .option("inferSchema", False)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

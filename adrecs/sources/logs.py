@@ -36,7 +36,7 @@ def read_with_schema(spark: SparkSession, path: str, schema: T.StructType, fmt:
                 return F.lit(None).cast(f.dataType).alias(f.name)
             if isinstance(f.dataType, T.StringType):
                 return F.col(f.name)
-            return F.col(f.name).cast(f.dataType).alias(f.name)
+            return F.col(f.name).try_cast(f.dataType).alias(f.name)
 
         return df.select(*[column(f) for f in schema.fields])
     raise ValueError(f"unsupported format {fmt!r}")

@@ -147,6 +147,15 @@ class RankerTables:
     model: str | None = None
 
 
+def _check_same_stream(spark: SparkSession, work: str, checkpoint: str) -> None:
+    """Refuse a new checkpoint for a work folder that holds another stream's batches.
+
+    Batch numbers would begin anew, and batches of the same numbers would count as done.
+    """
+    if path_exists(spark, f"{work}/batches") and not path_exists(spark, f"{checkpoint}/offsets"):
+        raise ValueError(f"{work} holds batches of another checkpoint than {checkpoint}")
+
+
 class _DailyRanker:
     """foreachBatch body: merge a batch's counts, then re-rank the days it touched."""
 
@@ -245,6 +254,7 @@ def start_ad_ranker(
     spark: SparkSession, ads: DataFrame, listed: ActiveList, tables: RankerTables, checkpoint: str, trigger: dict
 ) -> StreamingQuery:
     """Keep daily click/impression counts, the TopCTR lists and optionally top_ctr_model current."""
+    _check_same_stream(spark, tables.work, checkpoint)
     writer = ads.writeStream.foreachBatch(_AdRanker(spark, listed, tables))
     return _start(writer, checkpoint, trigger)
 
@@ -253,6 +263,7 @@ def start_view_ranker(
     spark: SparkSession, views: DataFrame, listed: ActiveList, tables: RankerTables, checkpoint: str, trigger: dict
 ) -> StreamingQuery:
     """Keep daily view counts, the TopProduct lists and optionally top_products_model current."""
+    _check_same_stream(spark, tables.work, checkpoint)
     writer = views.writeStream.foreachBatch(_ViewRanker(spark, listed, tables))
     return _start(writer, checkpoint, trigger)
 
@@ -288,26 +299,23 @@ def start_hourly_landing(
     work: str,
     checkpoint: str,
     trigger: dict,
-    watermark: str | None = None,
 ) -> StreamingQuery:
     """Rows and late rows per log and UTC landing hour, from Spark's windowed streaming aggregate.
 
     A row is late when its valid day is at least two days before the UTC date
     it landed.  Windows are kept in the state store and emitted in update
-    mode; each batch replaces the windows it updated.  ``watermark`` (for
-    example ``"6 hours"``) lets Spark drop finished windows from its state;
-    without it no landing row is ever dropped.
+    mode; each batch replaces the windows it updated.  No landing row is ever
+    dropped, however late.
     """
     logs = ads.select(F.lit(S.ADS_SOURCE).alias("source"), "date", "received_at").unionByName(
         views.select(F.lit(S.VIEWS_SOURCE).alias("source"), "date", "received_at")
     )
-    if watermark:
-        logs = logs.withWatermark("received_at", watermark)
     day = parse_day("date")
     late = day.isNotNull() & (F.datediff(utc_date("received_at"), day) >= 2)
     windows = logs.groupBy("source", F.window("received_at", "1 hour")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows")
     ).select("source", F.col("window.start").alias("window_start"), "rows", "late_rows")
+    _check_same_stream(spark, work, checkpoint)
     writer = windows.writeStream.outputMode("update").foreachBatch(_ReplaceWindows(spark, table, work))
     return _start(writer, checkpoint, trigger)
 

@@ -8,7 +8,7 @@ from adrecs.__main__ import job_names, main
 def test_job_names_cover_the_jobs():
     names = job_names()
     assert {"top_ctr", "refresh_models", "history_nested", "stream_top_ctr", "refresh_preview"} <= set(names)
-    assert "latest_traffic_day" not in names
+    assert not {"latest_traffic_day", "lookup_day"} & set(names)
 
 
 def test_runs_a_job_into_a_folder(spark, data_dir, scratch):
