@@ -158,6 +158,8 @@ def exchange_classes(bigrams: np.ndarray, classes: int, rounds: int = 12) -> np.
             change = (_gain(table + out) - _gain(table)).sum(axis=1) + (_gain(table.T + into) - _gain(table.T)).sum(axis=1)
             corner = np.diag(table)
             change += _gain(corner + out + into + twice) - _gain(corner + out) - _gain(corner + into) + _gain(corner)
+            # Every class's total grows by its own bigrams with the symbol, wherever that goes.
+            rows, columns = rows + into, columns + out
             change -= _gain(rows + out.sum() + twice) - _gain(rows) + _gain(columns + into.sum() + twice) - _gain(columns)
             new = int(change.argmax())
             table[new] += out
