@@ -32,7 +32,7 @@ MIN_GROUP = 500
 CORE = 0.75
 STEPS = 5
 #: Squared Mahalanobis distance beyond which a document is rejected.
-MAX_DISTANCE = 60.0
+MAX_DISTANCE = 25.0
 #: Estimates of up to this many groups are broadcast (some 300 bytes each); more are joined.
 BROADCAST_GROUPS = 20_000
 
