@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from adrecs import schemas as S
 from adrecs.functions.dates import parse_day
-from adrecs.operators import approx, audit, conform, counts, logs, ranking, reports, stored
+from adrecs.operators import approx, audit, backtest, conform, counts, logs, ranking, reports, stored
 from adrecs.operators.active import ActiveList
 from adrecs.plans import refresh
 from adrecs.parallel import run_together
@@ -228,6 +228,12 @@ def ties_at_cut(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.ties_at_cut(t.ads_views(spark), t.product_views(spark), t.advertiser_ids(spark))
 
 
+def backtest_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model and active advertiser, how well daily lists foresee the next day's clicks."""
+    t = _t(tables_dir)
+    return backtest.backtest_models(t.ads_views(spark), t.product_views(spark), t.advertiser_ids(spark))
+
+
 def weekly_top_products(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Top 20 most viewed products per active advertiser over seven days, by default the last of the log."""
     t = _t(tables_dir)
