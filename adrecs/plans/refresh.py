@@ -194,12 +194,17 @@ def _replayed(counts: DataFrame, metrics: list[str], rank_of) -> DataFrame:
 
 
 def replay_rankings(
+    spark: SparkSession,
     ads: DataFrame,
     views: DataFrame,
     advertiser_ids: DataFrame | ActiveList,
     run_days: Iterable[dt.date],
+    run_dir: str,
 ) -> tuple[DataFrame, DataFrame]:
-    """TopCTR and TopProduct rows as nightly runs on ``run_days`` would have upserted them, last run winning."""
+    """TopCTR and TopProduct rows as nightly runs on ``run_days`` would have upserted them, last run winning.
+
+    The counts are read twice, so they are staged in ``run_dir``: each log is scanned once.
+    """
     listed = active(advertiser_ids)
     days = sorted(set(run_days))
     cutoffs = [dt.datetime.combine(d + dt.timedelta(days=1), dt.time(0), tzinfo=dt.timezone.utc) for d in days]
@@ -224,6 +229,10 @@ def replay_rankings(
     def rank_views(snap: DataFrame) -> DataFrame:
         return with_rank(snap, day_run, "views").where(F.col("rank") <= S.TOP_K).select(*S.KEY, "as_of_run", "views")
 
+    ad_counts, view_counts = run_together(
+        lambda: stage(spark, ad_counts, f"{run_dir}/counts/{S.ADS_SOURCE}"),
+        lambda: stage(spark, view_counts, f"{run_dir}/counts/{S.VIEWS_SOURCE}"),
+    )
     return (
         _replayed(ad_counts, ["clicks", "impressions"], rank_ctr),
         _replayed(view_counts, ["views"], rank_views),
@@ -251,7 +260,7 @@ def replay_daily_refreshes(
     """
     days = sorted(set(run_days))
     if days:
-        ctr_rows, product_rows = replay_rankings(ads, views, advertiser_ids, days)
+        ctr_rows, product_rows = replay_rankings(spark, ads, views, advertiser_ids, days, run_dir)
         _upsert_both(spark, ctr_rows, product_rows, ctr_table, products_table, run_dir)
     else:
         create_model_table(spark, ctr_table, S.TOP_CTR)

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from adrecs import jobs
 from adrecs import schemas as S
 from adrecs.operators import upsert as upsert_mod
 from adrecs.plans import refresh
@@ -180,3 +181,31 @@ def test_refresh_preview_matches_the_refresh(spark, data_dir, scratch, folder):
     for model, row in preview.items():
         assert row.rows_after == sizes[model]
         assert row.inserted + row.updated + row.unchanged == fresh[model]
+
+
+def test_daily_job_updates_the_callers_tables(spark, scratch):
+    """Two nightly runs on the same stored tables; a lookup then sees the second ranking."""
+    day = dt.date(2024, 12, 10)
+    active_df(spark).write.parquet(f"{scratch}/in/advertiser_ids.parquet")
+    views_df(spark, [("A", "p1", "2024-12-10", 3)]).write.parquet(f"{scratch}/in/product_views.parquet")
+    ctr_table, products_table = f"{scratch}/{S.TOP_CTR.table}.parquet", f"{scratch}/{S.TOP_PRODUCT.table}.parquet"
+    nights = [[("A", "p1", "click", "2024-12-10", 1), ("A", "p1", "impression", "2024-12-10", 4)],
+              [("A", "p2", "click", "2024-12-10", 1), ("A", "p2", "impression", "2024-12-10", 2)]]
+    for i, rows in enumerate(nights):
+        ads_df(spark, rows).write.mode("append").parquet(f"{scratch}/in/ads_views.parquet")
+        jobs.refresh_stored_tables(spark, f"{scratch}/in", ctr_table, products_table, f"{scratch}/run{i}")
+    assert sorted(tuple(r) for r in read_model(spark, ctr_table, S.TOP_CTR).select(*S.KEY, "ctr").collect()) == [
+        ("A", "p1", day, 0.25), ("A", "p2", day, 0.5)
+    ]
+    found = jobs.recommendations_for_advertiser(spark, scratch, as_of=day, advertiser="A").collect()
+    assert "p2" in str(found) and str(found).index("p2") < str(found).index("p1")
+
+
+def test_replay_scans_each_log_once(spark, scratch):
+    """The replayed rankings read the staged counts, not the logs."""
+    ads_df(spark).write.parquet(f"{scratch}/ads")
+    views_df(spark).write.parquet(f"{scratch}/views")
+    logs = spark.read.parquet(f"{scratch}/ads"), spark.read.parquet(f"{scratch}/views")
+    for rows in refresh.replay_rankings(spark, *logs, active_df(spark), [dt.date(2024, 12, 10)], f"{scratch}/run"):
+        files = rows.inputFiles()
+        assert files and all("/run/counts/" in f for f in files)
