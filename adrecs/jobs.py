@@ -639,7 +639,7 @@ def _run_ranker(spark: SparkSession, tables_dir: str, kind: str, lists: bool, mo
 def stream_daily_ad_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running click/impression counts of active advertisers, kept by a stream."""
     run = _run_ranker(spark, tables_dir, "ads", lists=False, model=False)
-    return streaming.read_table(spark, f"{run}/counts", streaming.AD_COUNTS).select(
+    return streaming.read_counts(spark, f"{run}/counts", streaming.AD_COUNTS).select(
         "advertiser_id", "product_id", "date", "clicks", "impressions"
     )
 

@@ -26,6 +26,18 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in ``path``; none when it does not exist."""
+    fs, p = _fs_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself made earlier in the same run."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for staged tables: the session's ``spark.checkpoint.dir``.
 

@@ -9,9 +9,8 @@ stream in landing order and keeps an output current:
   top lists and, optionally, the stored model tables current;
 * ``start_hourly_landing`` keeps rows and late rows per log and landing hour.
 
-No row is ever dropped for being late: the counts are merged into
-date-partitioned tables, so a row for an old day updates that day whenever
-it lands.  File sinks and the batch-staged table rewrites make every
+No row is ever dropped for being late: each batch adds its counts to the
+running ones, so a row for an old day updates that day whenever it lands.  File sinks and the batch-staged table rewrites make every
 pipeline exactly-once across restarts from its checkpoint.
 
 The active list is read once when a pipeline starts and kept as a reliable
@@ -34,8 +33,8 @@ from adrecs.operators.conform import rejected_rows
 from adrecs.operators.counts import ad_counts, counted_ad_rows, counted_view_rows
 from adrecs.operators.ranking import ctr_from_counts, with_rank
 from adrecs.operators.upsert import stage, upsert_model
-from adrecs.sources.files import path_exists
-from adrecs.streaming.tables import read_table, rewrite_dates
+from adrecs.sources.files import path_exists, remove_own, touch
+from adrecs.streaming.tables import BatchCounts, read_counts, read_table, rewrite_dates
 
 AD_COUNTS = T.StructType(
     [
@@ -157,7 +156,7 @@ def _check_same_stream(spark: SparkSession, work: str, checkpoint: str) -> None:
 
 
 class _DailyRanker:
-    """foreachBatch body: merge a batch's counts, then re-rank the days it touched."""
+    """foreachBatch body: add a batch's counts, then re-rank the advertiser-days it touched."""
 
     counts_schema: T.StructType
     list_schema: T.StructType
@@ -167,38 +166,38 @@ class _DailyRanker:
         self.spark = spark
         self.listed = listed
         self.tables = tables
+        self.counts = BatchCounts(spark, tables.counts, self.counts_schema)
+        self.finished_work: str | None = None
 
     def increments(self, batch: DataFrame) -> DataFrame:
         raise NotImplementedError
 
-    def merge(self, old: DataFrame, inc: DataFrame) -> DataFrame:
-        raise NotImplementedError
-
     def rank(self, counts: DataFrame) -> DataFrame:
         raise NotImplementedError
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = self.spark
+        batch_dir = f"{self.tables.work}/batches/{batch_id:012d}"
+        # A new batch begins only after the one before it is committed, so that one is never repeated.
+        if self.finished_work:
+            remove_own(spark, self.finished_work)
+        self.finished_work = None if path_exists(spark, batch_dir) else batch_dir
+        touch(spark, f"{batch_dir}/started")
+        inc = self.counts.add(self.increments(batch), batch_id)
+        self.update(inc, batch_dir)
+        self.counts.merge(batch_id)
+
+    def update(self, inc: DataFrame, batch_dir: str) -> None:
+        """Bring the lists and the stored table up to date with a batch's counts."""
         spark, t = self.spark, self.tables
-        batch_dir = f"{t.work}/batches/{batch_id:012d}"
-        inc = stage(spark, self.increments(batch), f"{batch_dir}/increments")
+        if not t.lists and not t.model:
+            return
         # A batch touches at most one date per calendar day.
         dates = sorted(r["date"] for r in inc.select("date").distinct().collect())
         if not dates:
             return
-        # Before the first batch there is no counts table: the increments are the counts.
-        first = not path_exists(spark, t.counts)
-        rewrite_dates(
-            spark,
-            t.counts,
-            self.counts_schema,
-            dates,
-            lambda old: inc if first else self.merge(old, inc),
-            batch_dir,
-            "counts",
-            KEY_ORDER,
-        )
         touched = inc.select("advertiser_id", "date").distinct()
-        counts = read_table(spark, t.counts, self.counts_schema).where(F.col("date").isin(dates))
+        counts = read_counts(spark, t.counts, self.counts_schema).where(F.col("date").isin(dates))
         fresh = self.rank(counts.join(touched, ["advertiser_id", "date"], "left_semi"))
         if t.lists:
             rewrite_dates(
@@ -224,11 +223,6 @@ class _AdRanker(_DailyRanker):
         rows = counted_ad_rows(self.listed.before_aggregate(batch))
         return self.listed.after_aggregate(ad_counts(rows, S.KEY))
 
-    def merge(self, old: DataFrame, inc: DataFrame) -> DataFrame:
-        return old.unionByName(inc).groupBy(*S.KEY).agg(
-            F.sum("clicks").alias("clicks"), F.sum("impressions").alias("impressions")
-        )
-
     def rank(self, counts: DataFrame) -> DataFrame:
         ranked = with_rank(ctr_from_counts(counts, S.KEY), ["advertiser_id", "date"], "ctr")
         return ranked.where(F.col("rank") <= S.TOP_K)
@@ -243,9 +237,6 @@ class _ViewRanker(_DailyRanker):
         rows = counted_view_rows(self.listed.before_aggregate(batch))
         return self.listed.after_aggregate(rows.groupBy(*S.KEY).agg(F.count(F.lit(1)).alias("views")))
 
-    def merge(self, old: DataFrame, inc: DataFrame) -> DataFrame:
-        return old.unionByName(inc).groupBy(*S.KEY).agg(F.sum("views").alias("views"))
-
     def rank(self, counts: DataFrame) -> DataFrame:
         return with_rank(counts, ["advertiser_id", "date"], "views").where(F.col("rank") <= S.TOP_K)
 
