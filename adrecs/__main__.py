@@ -1,6 +1,7 @@
 """Run one job over a folder of tables from the command line.
 
     python -m adrecs JOB TABLES_DIR [--as-of DAY] [--advertiser ID] [--model NAME] [--out PATH] [--show N]
+    python -m adrecs refresh_stored_tables TABLES_DIR --ctr-table PATH --products-table PATH --run-dir PATH
 
 JOB is any public function of ``adrecs.jobs`` (for example ``refresh_models``
 or ``top_ctr``).  With ``--out`` the result is written there as Parquet;
@@ -24,7 +25,7 @@ def job_names() -> list[str]:
     return sorted(
         name
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-        if fn.__module__ == jobs.__name__ and not name.startswith("_") and name not in ("latest_traffic_day", "lookup_day", "refresh_stored_tables")
+        if fn.__module__ == jobs.__name__ and not name.startswith("_") and name not in ("latest_traffic_day", "lookup_day")
     )
 
 
@@ -37,10 +38,17 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--as-of", type=dt.date.fromisoformat, help="day to answer for (yyyy-mm-dd), where the job takes one")
     parser.add_argument("--advertiser", help="advertiser id, where the job takes one")
     parser.add_argument("--model", help="TopCTR or TopProduct, where the job takes one")
+    parser.add_argument("--ctr-table", help="stored TopCTR table to update, where the job takes one")
+    parser.add_argument("--products-table", help="stored TopProduct table to update, where the job takes one")
+    parser.add_argument("--run-dir", help="this run's folder in shared storage; repeating a stopped run with it completes the run")
     args = parser.parse_args(argv)
-    chosen = {k: v for k in ("as_of", "advertiser", "model") if (v := getattr(args, k)) is not None}
-    if unknown := chosen.keys() - inspect.signature(getattr(jobs, args.job)).parameters:
+    takes = inspect.signature(getattr(jobs, args.job)).parameters
+    chosen = {k: v for k in ("as_of", "advertiser", "model", "ctr_table", "products_table", "run_dir") if (v := getattr(args, k)) is not None}
+    if unknown := chosen.keys() - takes:
         parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
+    needed = [k for k, p in takes.items() if p.default is p.empty and k not in ("spark", "tables_dir", *chosen)]
+    if needed:
+        parser.error(f"{args.job} needs {', '.join(needed)}")
     spark = SparkSession.builder.appName(f"adrecs-{args.job}").getOrCreate()
     result = getattr(jobs, args.job)(spark, args.tables_dir, **chosen)
     if args.out:
