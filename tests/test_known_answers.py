@@ -95,3 +95,13 @@ def test_backfill_ranks_only_the_chosen_days(spark, tables, scratch):
     refresh.refresh_models(spark, *tables, f"{scratch}/ctr", f"{scratch}/views", f"{scratch}/run", dates=[D3, D11])
     same(read_model(spark, f"{scratch}/ctr", S.TOP_CTR), [])
     same(read_model(spark, f"{scratch}/views", S.TOP_PRODUCT).select(*S.KEY, "views"), [("A", "p7", D3, 1), ("A", "p9", D11, 1)])
+
+
+def test_rows_after_a_day(models):
+    later = [("TopCTR", "A", "p1", D11, 0.5), ("TopProduct", "A", "p9", D11, 1.0)]
+    same(stored.future_dated_stored_rows(*models, D10), later)
+
+
+def test_stale_rows(tables, models):
+    """Of ranked days, only stored products that a new ranking no longer holds are stale."""
+    same(audit.stale_stored_rows(*tables, *models), [("TopProduct", "A", "p3", D10, 3.0)])
