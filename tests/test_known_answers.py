@@ -105,3 +105,17 @@ def test_rows_after_a_day(models):
 def test_stale_rows(tables, models):
     """Of ranked days, only stored products that a new ranking no longer holds are stale."""
     same(audit.stale_stored_rows(*tables, *models), [("TopProduct", "A", "p3", D10, 3.0)])
+
+
+def test_missing_lists(tables, models):
+    """Days with clicked or viewed products but no stored list, with the number of those products."""
+    ctr, views = models
+    missing = [("TopProduct", "A", D3, 1), ("TopProduct", "A", D2, 1), ("TopProduct", "B", D10, 2)]
+    same(audit.missing_stored_lists(*tables, ctr, views), missing)
+    same(audit.missing_stored_lists(*tables, ctr.where("date > '2024-12-10'"), views), [("TopCTR", "A", D10, 4), *missing])
+
+
+def test_drift_of_stored_values(tables, models):
+    changed = [("TopCTR", "A", "p1", D10, 0.5, 0.25), ("TopCTR", "A", "p2", D10, 0.9, 2.0)]
+    gone = [("TopCTR", "A", "p1", D11, 0.5, None), ("TopCTR", "B", "p1", D10, 0.1, None), ("TopProduct", "A", "p3", D10, 3.0, None)]
+    same(audit.stored_vs_recomputed_drift(*tables[:2], *models), changed + gone)

@@ -135,3 +135,22 @@ def test_filter_and_quarantine_restart(spark, scratch):
     assert spark.read.parquet(outs[0]).groupBy("advertiser_id").count().collect() == [("A", 5)]
     assert spark.read.parquet(outs[1]).groupBy("advertiser_id").count().collect() == [("A", 2)]
     assert spark.read.parquet(f"{scratch}/bad/ads_views").count() == 3
+
+
+def test_hourly_landing_restart(spark, scratch):
+    """An hour's rows that land before and after a restart are counted together, late ones too."""
+    landing = f"{scratch}/landing"
+    views_df(spark, [("A", "p1", "2024-12-08", 1)]).write.parquet(f"{landing}/views/drop=0")
+    drops = [[("A", "p0", "click", "2024-12-10", 2)], [("Z", "p0", "click", "2024-12-01", 3)]]
+    for i, rows in enumerate(drops):
+        _land(spark, f"{landing}/ads", rows, f"drop={i}")
+        ads = P.read_log_stream(spark, f"{landing}/ads/*", S.ADS_VIEWS_RAW)
+        views = P.read_log_stream(spark, f"{landing}/views/*", S.PRODUCT_VIEWS_RAW)
+        folders = f"{scratch}/hourly", f"{scratch}/work", f"{scratch}/checkpoint"
+        P.run_until_caught_up([P.start_hourly_landing(spark, ads, views, *folders, CAUGHT_UP)])
+    got = P.read_table(spark, f"{scratch}/hourly", P.HOURLY_LANDING)
+    hour = dt.datetime(2024, 12, 10, 23, 0)
+    assert sorted(tuple(r) for r in got.select("source", "window_start", "rows", "late_rows").collect()) == [
+        ("ads_views", hour, 5, 3),
+        ("product_views", hour, 1, 1),
+    ]
