@@ -2,11 +2,12 @@
 
 P(word | previous word) = P(class | previous class) * P(word | class).
 
-Every word of the corpus is counted.  The most frequent words are symbols of
-their own; all others are grouped by their last bytes, so that each word, seen
-or unseen, belongs to a symbol.  Exchange clustering assigns the symbols to
-classes: each symbol moves to the class that raises the likelihood of the
-corpus's class bigrams most, until nothing moves.
+Every word of the corpus is counted and has a class of its own choice.  Exchange
+clustering begins with the most frequent words and with groups of all others by
+their last bytes: each moves to the class that raises the likelihood of the
+corpus's class bigrams most, until nothing moves.  Then every word of the groups
+moves by itself, to the class that fits its own neighbours best.  The groups
+remain for words that the corpus does not have.
 """
 
 from __future__ import annotations
@@ -23,10 +24,10 @@ from adrecs.llm.staging import staged
 from adrecs.llm.words import mix, slices, split, text_bytes
 
 CLASSES = 40
-#: Frequent words that are symbols of their own in clustering, and groups of all other words.
+#: Frequent words and groups of all other words that clustering begins with.
 HEAD_SYMBOLS = 500
 TAIL_SYMBOLS = 512
-#: Frequent words whose counts every task holds (6 MB at most); the counts of the rest are joined.
+#: Frequent words whose counts and classes every task holds (6 MB at most); those of the rest are joined.
 KNOWN_HERE = 250_000
 ADDED = 0.1
 _END = HEAD_SYMBOLS + TAIL_SYMBOLS
@@ -79,11 +80,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class Lookup:
-    """Frequent words sorted by hash, with their counts and symbols."""
+    """Frequent words sorted by hash, with their counts and labels, and the label of each group of other words."""
 
     words: np.ndarray
     counts: np.ndarray
-    symbols: np.ndarray
+    labels: np.ndarray
+    groups: np.ndarray
 
     def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether each word is here, and where."""
@@ -92,7 +94,7 @@ class Lookup:
 
 
 def _tokens(part: pa.RecordBatch, known: Lookup) -> tuple[np.ndarray, ...]:
-    """Word, symbol, row and place in ``known`` (-1: elsewhere) of each token, ends of texts included."""
+    """Word, label, row and place in ``known`` (-1: elsewhere) of each token, ends of texts included."""
     data, offsets = text_bytes(part.column("text"))
     words = split(data, offsets, fold=True)
     n = part.num_rows
@@ -101,24 +103,38 @@ def _tokens(part: pa.RecordBatch, known: Lookup) -> tuple[np.ndarray, ...]:
     rows = np.insert(words.rows(), at, np.arange(n))
     tails = np.insert(_tails(data, words.ends, words.starts), at, 0)
     here, place = known.find(hashes)
-    symbols = np.where(here & (known.symbols[place] >= 0), known.symbols[place], HEAD_SYMBOLS + tails)
-    return hashes, symbols, rows, np.where(here, place, -1)
+    return hashes, np.where(here, known.labels[place], known.groups[tails]), rows, np.where(here, place, -1)
+
+
+def _pairs(labels: np.ndarray, end: int, size: int) -> np.ndarray:
+    """Counts of each label after each; a text begins after the end of another."""
+    before = np.concatenate([[end], labels[:-1]])
+    return np.bincount(before * size + labels, minlength=size * size)
+
+
+def _pair_rows(total: np.ndarray) -> Iterator[pa.RecordBatch]:
+    at = np.flatnonzero(total)
+    if len(at):
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["pair", "n"])
+
+
+def _table(pairs: DataFrame, size: int) -> np.ndarray:
+    """The sums of all tasks' pair counts as a matrix."""
+    sums = pairs.groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    table = np.zeros(size * size)
+    table[sums["pair"].to_numpy(np.int64)] = sums["n"]
+    return table.reshape(size, size)
 
 
 def _bigrams(known) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Columns before, after: one row per preceding symbol, with its counts of all following symbols."""
+    """Columns pair, n: counts of each symbol after each."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = _END + 1
-        total = np.zeros(size * size, np.int64)
+        total = np.zeros((_END + 1) ** 2, np.int64)
         for batch in batches:
             for part in slices(batch, "text"):
-                _, symbols, rows, _ = _tokens(part, known.value)
-                before = np.concatenate([[_END], symbols[:-1]])  # a text begins after the end of another
-                total += np.bincount(before * size + symbols, minlength=size * size)
-        at = np.flatnonzero(total)
-        if len(at):
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["pair", "n"])
+                total += _pairs(_tokens(part, known.value)[1], _END, _END + 1)
+        yield from _pair_rows(total)
 
     return count
 
@@ -177,52 +193,137 @@ def exchange_classes(bigrams: np.ndarray, classes: int, rounds: int = 12) -> np.
     return own
 
 
-@dataclass
-class _Model:
-    known: Lookup
-    classes: np.ndarray  # of each symbol
-    steps: np.ndarray  # log10 of class transitions
-    class_counts: np.ndarray
-    class_words: np.ndarray
-    tokens: int
-    vocabulary: int
+def _steps(moves: np.ndarray) -> np.ndarray:
+    """log10 of the probability of each class after each, from counts of both."""
+    usual = (moves.sum(axis=0) + 1) / (moves.sum() + CLASSES)
+    return np.log10((moves + 5 * usual) / (moves.sum(axis=1, keepdims=True) + 5))
+
+
+def _neighbours(known, fixed: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Columns word, slot, n: how often each word that is not ``fixed`` follows a class, and (from ``CLASSES`` on) precedes one."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                words, classes, _, _ = _tokens(part, known.value)
+                at = np.flatnonzero(~np.isin(words, fixed))  # ends of texts are fixed, so a word has a token after it
+                names, index = np.unique(words[at], return_inverse=True)
+                before = np.where(at > 0, classes[at - 1], classes[-1])
+                slots = np.concatenate([index * 2 * CLASSES + before, index * 2 * CLASSES + CLASSES + classes[(at + 1) % len(words)]])
+                found, n = np.unique(slots, return_counts=True)
+                for i in range(0, len(found), 100_000):
+                    f = found[i : i + 100_000]
+                    arrays = [names[f // (2 * CLASSES)].view(np.int64), (f % (2 * CLASSES)).astype(np.int32), n[i : i + 100_000]]
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, arrays)], names=["word", "slot", "n"])
 
+    return count
 
-_SCORED = "doc_id long, at long, word long, class int, times long, n_tokens long, n_known long, base_score double, score double"
 
+def _best_classes(fit: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Columns word, class, count: the class with the highest sum of ``fit`` over a word's neighbours; ties go to the lower class."""
 
-def _score(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A row per text with all that is known here, and a row per other word, whose count is still to be joined."""
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 20_000):
+                part = batch.slice(at, 20_000)
+                found = part.column("slots")
+                rows = np.repeat(np.arange(part.num_rows), found.value_lengths().to_numpy())
+                slots, n = (found.flatten().field(i).to_numpy() for i in (0, 1))
+                table = np.bincount(rows * 2 * CLASSES + slots, n, part.num_rows * 2 * CLASSES).reshape(-1, 2 * CLASSES)
+                best = (table @ fit).argmax(axis=1).astype(np.int32)
+                counts = table[:, :CLASSES].sum(axis=1).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([part.column("word"), pa.array(best), pa.array(counts)], names=["word", "class", "count"])
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = model.value
-        base_total = m.tokens + ADDED * (m.vocabulary + 1)
-        class_total = m.class_counts + ADDED * (m.class_words + 1)
+    return choose
+
+
+_CODED = "doc_id long, at long, training boolean, codes string, others array<long>, n_known long, logs double"
+_CLASSED = "doc_id long, training boolean, classes string, n_known long, logs double"
+
+
+def _codes(known) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A row per text: a byte per token with its class, raised by ``CLASSES`` for words not known here, and those words in order.
+
+    ``logs`` is the sum of log10 of the smoothed counts of the known tokens.
+    """
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                n, ids, at = part.num_rows, part.column("doc_id"), part.column("at").to_numpy()
-                words, symbols, rows, place = _tokens(part, m.known)
-                classes = m.classes[symbols]
-                before = np.concatenate([[m.classes[_END]], classes[:-1]])
-                logs = m.steps[before, classes]
-                here = place >= 0
-                counts = np.log10(m.known.counts[place[here]] + ADDED)
-                logs[here] += counts - np.log10(class_total[classes[here]])
-                base = np.bincount(rows[here], counts - np.log10(base_total), n)
-                sums = (np.bincount(rows, minlength=n), np.bincount(rows[here], minlength=n), base, np.bincount(rows, logs, n))
-                none = np.zeros(n, np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(at), pa.array(at), pa.array(none - 1, pa.int32()), pa.array(none), *map(pa.array, sums)], names=_names(_SCORED)
-                )
-                keys = words[~here] + mix(rows[~here].astype(np.uint64))
-                _, first, times = np.unique(keys, return_index=True, return_counts=True)
-                r = rows[~here][first]
-                zero = np.zeros(len(r), np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(r)), pa.array(at[r]), pa.array(words[~here][first].view(np.int64)), pa.array(classes[~here][first].astype(np.int32)),
-                     pa.array(times), pa.array(zero), pa.array(zero), pa.array(zero.astype(float)), pa.array(zero.astype(float))],
-                    names=_names(_SCORED),
-                )
+                words, classes, rows, place = _tokens(part, known.value)
+                here, n = place >= 0, part.num_rows
+                codes = (classes + CLASSES * ~here).astype(np.uint8)
+                logs = np.bincount(rows[here], np.log10(known.value.counts[place[here]] + ADDED), n)
+                n_known = np.bincount(rows[here & (known.value.counts[place] > 0)], minlength=n)
+                others = pa.ListArray.from_arrays(_offsets(rows[~here], n), pa.array(words[~here].view(np.int64)))
+                arrays = [part.column("doc_id"), part.column("at"), part.column("training"), _strings(codes, _offsets(rows, n)), others]
+                yield pa.RecordBatch.from_arrays([*arrays, pa.array(n_known), pa.array(logs)], names=_names(_CODED))
+
+    return code
+
+
+def _offsets(rows: np.ndarray, n: int) -> pa.Array:
+    return pa.array(np.searchsorted(rows, np.arange(n + 1)).astype(np.int32))
+
+
+def _strings(codes: np.ndarray, offsets: pa.Array) -> pa.Array:
+    """Codes below 128 as one text per row."""
+    return pa.StringArray.from_buffers(len(offsets) - 1, offsets.buffers()[1], pa.py_buffer(codes.tobytes()))
+
+
+def _classed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the joined classes and counts in place; a word that has none is unseen and keeps the class of its group."""
+    for batch in batches:
+        for part in slices(batch, "codes"):
+            data, offsets = text_bytes(part.column("codes"))
+            n, found = part.num_rows, part.column("found")
+            at = np.flatnonzero(data >= CLASSES)
+            rows = np.searchsorted(offsets, at, side="right") - 1
+            marks = mix(np.arange(n, dtype=np.uint64))
+            keys = part.column("others").flatten().to_numpy().view(np.uint64) + marks[rows]
+            values = found.flatten()
+            words, classes, counts = (values.field(i).to_numpy() for i in range(3))
+            names = words.view(np.uint64) + marks[np.repeat(np.arange(n), found.value_lengths().fill_null(0).to_numpy())]
+            codes = data.copy()
+            codes[at] -= CLASSES
+            times = np.zeros(len(at))
+            if len(names):
+                order = np.argsort(names)
+                place = order[np.minimum(np.searchsorted(names, keys, sorter=order), len(names) - 1)]
+                seen = names[place] == keys
+                codes[at[seen]] = classes[place[seen]]
+                times[seen] = counts[place[seen]]
+            n_known = part.column("n_known").to_numpy() + np.bincount(rows[times > 0], minlength=n)
+            logs = part.column("logs").to_numpy() + np.bincount(rows, np.log10(times + ADDED), n)
+            arrays = [part.column("doc_id"), part.column("training"), _strings(codes, pa.array(offsets.astype(np.int32))), pa.array(n_known), pa.array(logs)]
+            yield pa.RecordBatch.from_arrays(arrays, names=_names(_CLASSED))
+
+
+def _moves(end: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Columns pair, n: counts of each class after each."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CLASSES**2, np.int64)
+        for batch in batches:
+            total += _pairs(text_bytes(batch.column("classes"))[0].astype(np.int64), end, CLASSES)
+        yield from _pair_rows(total)
+
+    return count
+
+
+_SCORED = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+
+
+def _score(end: int, steps: np.ndarray, totals: np.ndarray, base_total: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "classes"):
+                data, offsets = text_bytes(part.column("classes"))
+                lengths, logs = np.diff(offsets), part.column("logs").to_numpy()
+                rows = np.repeat(np.arange(part.num_rows), lengths)
+                chances = steps[np.concatenate([[end], data[:-1]]), data] - np.log10(totals[data])
+                sums = (lengths, part.column("n_known").to_numpy(), logs - lengths * np.log10(base_total), logs + np.bincount(rows, chances, part.num_rows))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, sums)], names=_names(_SCORED))
 
     return score
 
@@ -251,6 +352,7 @@ def class_language_model(documents: DataFrame, training: Column) -> DataFrame:
     follow from smoothing alone; an empty table gives an empty result.
     """
     spark = documents.sparkSession
+    share = spark.sparkContext.broadcast
     texts = documents.where(training).select("text")
     counted = texts.mapInArrow(_count_words, "word long, tail long, n long")
     counts = staged(counted.groupBy("word", "tail").agg(F.sum("n").alias("n")), "word-counts")
@@ -259,51 +361,44 @@ def class_language_model(documents: DataFrame, training: Column) -> DataFrame:
     top = _frequent(counts).toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
     if not (top["tail"] == -1).any():
         top.loc[len(top)] = [int(np.array([_END_WORD]).view(np.int64)[0]), -1, int(size.tokens and counts.where("tail = -1").agg(F.sum("n")).first()[0])]
-    words = top["word"].to_numpy(np.int64).view(np.uint64)
-    symbols = np.where(np.arange(len(top)) < HEAD_SYMBOLS, np.arange(len(top)), -1)
-    symbols[(top["tail"] == -1).to_numpy()] = _END
-    order = np.argsort(words)
-    known = Lookup(words[order], top["n"].to_numpy(np.int64)[order], symbols[order])
-
-    shared = spark.sparkContext.broadcast(known)
-    pairs = texts.mapInArrow(_bigrams(shared), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    bigrams = np.zeros((_END + 1) ** 2)
-    bigrams[pairs["pair"].to_numpy(np.int64)] = pairs["n"]
-    bigrams = bigrams.reshape(_END + 1, _END + 1)
+    tails = top["tail"].to_numpy(np.int64)
+    symbols = np.where(np.arange(len(top)) < HEAD_SYMBOLS, np.arange(len(top)), HEAD_SYMBOLS + tails)
+    symbols[tails == -1] = _END
+    top["symbol"] = symbols
+    top["key"] = top["word"].to_numpy(np.int64).view(np.uint64)
+    top = top.sort_values("key", ignore_index=True)
+    known = Lookup(top["key"].to_numpy(), top["n"].to_numpy(np.int64), top["symbol"].to_numpy(), HEAD_SYMBOLS + np.arange(TAIL_SYMBOLS))
+    bigrams = _table(texts.mapInArrow(_bigrams(share(known)), "pair long, n long"), _END + 1)
     classes = exchange_classes(bigrams, CLASSES)
+    end = int(classes[_END])
 
+    # Every word of the groups moves to the class under which its own neighbours are likeliest.
+    fixed = (known.labels < HEAD_SYMBOLS) | (known.labels == _END)
     member = np.eye(CLASSES)[classes]
     moves = member.T @ bigrams @ member
-    usual = (moves.sum(axis=0) + 1) / (moves.sum() + CLASSES)
-    steps = np.log10((moves + 5 * usual) / (moves.sum(axis=1, keepdims=True) + 5))
-    # Classes of the words that are not symbols of their own follow from their tails.
-    tails = counts.groupBy("tail").agg(F.count("*").alias("words")).toPandas()
-    kinds = np.zeros(CLASSES)
-    found = tails[tails["tail"] >= 0]
-    np.add.at(kinds, classes[HEAD_SYMBOLS + found["tail"].to_numpy(np.int64)], found["words"])
-    head = top[: HEAD_SYMBOLS]
-    head = head[head["tail"] >= 0]
-    np.add.at(kinds, classes[HEAD_SYMBOLS + head["tail"].to_numpy(np.int64)], -1)
-    np.add.at(kinds, classes[head.index.to_numpy()], 1)
-    kinds[classes[_END]] += 1
-    model = _Model(known, classes, steps, moves.sum(axis=0), kinds, int(size.tokens), int(size.words))
-
-    rows = documents.select(F.col("doc_id").cast("long"), "text", F.monotonically_increasing_id().alias("at"))
-    scored = rows.mapInArrow(_score(spark.sparkContext.broadcast(model)), _SCORED)
-    rare = counts.select("word", F.col("n").alias("count"))
-    totals = spark.createDataFrame([(i, float(c)) for i, c in enumerate(model.class_counts + ADDED * (kinds + 1))], "class int, total double")
-    seen = F.coalesce("count", F.lit(0))
-    base = F.col("times") * F.log10((seen + ADDED) / F.lit(size.tokens + ADDED * (size.words + 1)))
-    emitted = F.col("times") * F.log10((seen + ADDED) / F.coalesce("total", F.lit(1.0)))
-    return (
-        scored.join(rare, "word", "left")
-        .join(F.broadcast(totals), "class", "left")
-        .groupBy("doc_id", "at")
-        .agg(
-            F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("n_known") + F.when(seen > 0, F.col("times")).otherwise(0)).alias("n_known"),
-            F.sum(F.col("base_score") + F.when(F.col("times") > 0, base).otherwise(0)).alias("base_score"),
-            F.sum(F.col("score") + F.when(F.col("times") > 0, emitted).otherwise(0)).alias("score"),
-        )
-        .select("doc_id", "n_tokens", "n_known", F.lit(int(size.tokens)).alias("train_tokens"), "base_score", "score")
+    steps = _steps(moves)
+    fit = np.concatenate([steps - np.log10(moves.sum(axis=0) + 1), steps.T])
+    known = Lookup(known.words, known.counts, classes[known.labels], classes[known.groups])
+    slots = texts.mapInArrow(_neighbours(share(known), known.words[fixed]), "word long, slot int, n long")
+    slots = slots.groupBy("word", "slot").agg(F.sum("n").alias("n")).groupBy("word").agg(F.collect_list(F.struct("slot", "n")).alias("slots"))
+    moved = staged(slots.mapInArrow(_best_classes(fit), "word long, class int, count long"), "word-classes")
+    here = moved.where(F.col("count") >= int(known.counts[~fixed].min(initial=size.tokens + 1))).toPandas()
+    found, place = known.find(here["word"].to_numpy(np.int64).view(np.uint64))
+    known.labels[place[found]] = here["class"].to_numpy()[found]
+
+    rows = documents.select(
+        F.col("doc_id").cast("long"), "text", F.monotonically_increasing_id().alias("at"), F.coalesce(training, F.lit(False)).alias("training")
     )
+    coded = staged(rows.mapInArrow(_codes(share(known)), _CODED), "word-codes")
+    others = coded.select("at", F.explode(F.array_distinct("others")).alias("word")).join(moved, "word")
+    others = others.groupBy("at").agg(F.collect_list(F.struct("word", "class", "count")).alias("found"))
+    classed = coded.join(others, "at", "left").select("doc_id", "training", "codes", "others", "n_known", "logs", "found")
+    classed = staged(classed.mapInArrow(_classed, _CLASSED), "text-classes")
+
+    moves = _table(classed.where("training").mapInArrow(_moves(end), "pair long, n long"), CLASSES)
+    kinds = np.bincount(known.labels[fixed], minlength=CLASSES)
+    for row in moved.groupBy("class").count().collect():
+        kinds[row["class"]] += row["count"]
+    totals = moves.sum(axis=0) + ADDED * (kinds + 1)
+    scored = classed.mapInArrow(_score(end, _steps(moves), totals, size.tokens + ADDED * (size.words + 1)), _SCORED)
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(int(size.tokens)).alias("train_tokens"), "base_score", "score")

@@ -92,6 +92,13 @@ def test_base_scores_equal_the_formula_and_the_model_is_better_on_held_out_texts
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_words_with_equal_endings_have_the_classes_of_their_own_neighbours(frame):
+    # Made-up words of two kinds that take turns; all end alike, and most are too rare to begin as symbols of their own.
+    texts = [" ".join(f"{'xy'[k % 2]}{w}end" for k, w in enumerate(words(i, 100, 1500))) for i in range(400)]
+    rows = language_model.class_language_model(frame(texts), F.col("doc_id") % 5 != 0).where("doc_id % 5 = 0").collect()
+    assert sum(r.score - r.base_score for r in rows) / sum(r.n_tokens for r in rows) > 0.2
+
+
 def test_exchange_finds_words_that_follow_each_other():
     counts = np.zeros((6, 6))
     counts[:3, 3:], counts[3:, :3] = 10, 10
