@@ -26,7 +26,7 @@ MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
 
-#: A language and source with fewer documents is estimated with its language, and a small language with all.
+#: A language and source with fewer documents that pass the fixed rules is judged by all of its language, and a small language by the whole corpus.
 MIN_GROUP = 500
 #: Part of each group that its estimate rests on.
 CORE = 0.75
@@ -105,12 +105,15 @@ def _label(*columns: str) -> Column:
 
 
 def _groups(statistics: DataFrame) -> DataFrame:
-    """Columns own, group: the group that each language and source is estimated with."""
-    sizes = statistics.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    languages = sizes.groupBy("lang").agg(F.sum("n").alias("of_lang")).withColumn("by_lang", _label("lang"))
+    """Columns own, group, feeds: the group that judges each language and source, and all groups whose estimates its documents serve."""
+    sizes = statistics.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("n"))
     sizes = sizes.withColumn("own", _label("lang", "source")).withColumn("by_lang", _label("lang"))
-    group = F.when(F.col("n") >= MIN_GROUP, F.col("own")).when(F.col("of_lang") >= MIN_GROUP, F.col("by_lang")).otherwise("")
-    return sizes.join(languages.select("by_lang", "of_lang"), "by_lang").select("own", group.alias("group"))
+    languages = sizes.groupBy("by_lang").agg(F.sum("n").alias("of_lang"), F.min("n").alias("least"))
+    any_small = bool(languages.where(F.col("of_lang") < MIN_GROUP).head(1))
+    large, large_lang = F.col("n") >= MIN_GROUP, F.col("of_lang") >= MIN_GROUP
+    feeds = F.array(F.when(large, F.col("own")), F.when(large_lang & (F.col("least") < MIN_GROUP), F.col("by_lang")), F.lit("" if any_small else None))
+    group = F.when(large, F.col("own")).when(large_lang, F.col("by_lang")).otherwise("")
+    return sizes.join(languages, "by_lang").select("own", group.alias("group"), F.array_compact(feeds).alias("feeds"))
 
 
 def _sized(small: DataFrame) -> DataFrame:
@@ -185,7 +188,7 @@ def quality_rules(documents: DataFrame) -> DataFrame:
     statistics = statistics.withColumn("base_failed", failed).withColumn("own", _label("lang", "source"))
     groups = _groups(statistics).checkpoint()
     rows = statistics.join(_sized(groups), "own")
-    estimates = _estimates(rows.where("NOT base_failed"))
+    estimates = _estimates(rows.where("NOT base_failed").withColumn("group", F.explode("feeds")))
     judged = rows.join(_sized(estimates), "group", "left").withColumn("distance", _distance())
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance",

@@ -75,6 +75,16 @@ def test_outliers_are_rejected_and_ordinary_texts_kept(frame):
     assert kept == set(range(80))
 
 
+def test_small_sources_are_judged_by_their_whole_language(frame):
+    plain = [" ".join(words(i, 60 + i % 80)) for i in range(601)]
+    junk = [" | ".join(f"#{w}#" for w in words(i, 80)) for i in range(3)]
+    documents = frame(plain[:600], source="large").union(frame(junk[:1], source="lone")).union(frame([plain[600], *junk[1:]], source="mixed"))
+    documents = documents.union(frame([plain[600], *junk[1:]], lang="fr"))  # a small language
+    texts = documents.select(F.monotonically_increasing_id().alias("doc_id"), "text", "lang", "source").localCheckpoint()
+    kept = quality.quality_rules(texts).where("kept").select("doc_id").join(texts, "doc_id")
+    assert {(r.lang, r.source): r["count"] for r in kept.groupBy("lang", "source").count().collect()} == {("en", "large"): 600, ("en", "mixed"): 1, ("fr", "s"): 1}
+
+
 def test_base_scores_equal_the_formula_and_the_model_is_better_on_held_out_texts(frame):
     # Two made-up languages: the class model can tell from a word which kind follows.
     texts = [*ODD[:6], *(" ".join(f"{'xy'[i % 2]}{w}{'ab'[i % 2]}" for w in words(i, 80, 60)) for i in range(60))]
