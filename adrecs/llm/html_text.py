@@ -2,10 +2,10 @@
 
 The page becomes a tree.  Each node's density is its characters per tag,
 lowered where much of the text is in links.  The node whose children have the
-largest sum of densities holds the article, and the least density on the path
-from it up to the body is the threshold below which its parts are left out.
-Parts that name themselves as something else, such as menus and comments, are
-never counted.
+largest sum of densities holds the article, and is returned whole.  Blocks
+beside it belong to it only if they are dense enough themselves.  Parts that
+name themselves as something else, such as menus and comments, are left out
+first, unless they hold the article or most of the text.
 """
 
 from __future__ import annotations
@@ -24,16 +24,21 @@ from adrecs.llm.words import slices
 
 #: Elements without text of their own.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that never hold part of an article.
+#: Elements whose text is never shown as part of a page's text.
 LEFT_OUT = frozenset(
-    "head title style script noscript template svg canvas iframe object nav aside footer form button select textarea option dialog menu".split()
+    "head title style script noscript template svg canvas iframe object button select textarea option".split()
 )
+#: Elements that are other parts of a page by their kind.
+OTHER_ELEMENTS = frozenset("nav aside footer form dialog menu".split())
+#: A block beside the article belongs to it from this part of the article's density.
+BESIDE = 0.25
 #: Elements that begin a line of text of their own.
 BLOCKS = frozenset(
-    "html body address article blockquote caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header "
-    "hgroup hr li main ol p pre section summary table tbody td tfoot th thead tr ul br".split()
+    "html body address article aside blockquote caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header "
+    "hgroup hr li main menu nav dialog ol p pre section summary table tbody td tfoot th thead tr ul br".split()
 )
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
+#: Blocks that are pieces of a text, never the whole of it.
+_PIECES = frozenset("p h1 h2 h3 h4 h5 h6 hgroup li ul ol dl dt dd blockquote pre table thead tbody tfoot tr figure figcaption br".split())
 #: Words in an element's class, id or role that say it is no part of the article.
 OTHER_PARTS = frozenset(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
@@ -59,17 +64,19 @@ class Node:
     link_tags: int = 0
     density: float = 0.0
     child_densities: float = 0.0
+    other: bool = False  # names itself as another part of the page
 
 
 def _is_other(tag: str, attributes: list[tuple[str, str | None]], in_article: bool) -> bool:
-    if tag in LEFT_OUT or tag == "header" and not in_article:
+    if tag in OTHER_ELEMENTS or tag == "header" and not in_article:
         return True
     if tag in ("body", "html", "main", "article"):
         return False
+    names = OTHER_PARTS - {"header"} if in_article else OTHER_PARTS  # an article's header has its title
     for name, value in attributes:
         if name in ("hidden",) or name == "aria-hidden" and value == "true":
             return True
-        if name in ("class", "id", "role") and value and not OTHER_PARTS.isdisjoint(x.lower() for x in _NAMES.findall(value)):
+        if name in ("class", "id", "role") and value and not names.isdisjoint(x.lower() for x in _NAMES.findall(value)):
             return True
     return False
 
@@ -90,10 +97,10 @@ class _Tree(HTMLParser):
             self._end_paragraph()
         while self.at.tag in _CLOSES.get(tag, ()):
             self.at = self.at.parent
-        if tag not in VOID and _is_other(tag, attrs, self.articles > 0):
+        if tag in LEFT_OUT:
             self.skipped.append(tag)
             return
-        node = Node(tag, self.at)
+        node = Node(tag, self.at, other=tag not in VOID and _is_other(tag, attrs, self.articles > 0))
         self.at.parts.append(node)
         if tag not in VOID:
             self.at = node
@@ -135,14 +142,48 @@ class _Tree(HTMLParser):
             self.at.parts.append(data)
 
 
-def _measure(root: Node) -> list[Node]:
-    """Fill in characters, tags and densities; return the nodes, children before parents."""
+def _order(root: Node) -> list[Node]:
+    """All nodes, children before parents."""
     order, waiting = [], [root]
     while waiting:
         node = waiting.pop()
         order.append(node)
         waiting += [p for p in node.parts if isinstance(p, Node)]
-    order.reverse()
+    return order[::-1]
+
+
+def _leave_out(root: Node) -> None:
+    """Take out the parts that name themselves as something else, but none that holds the article or most of the text."""
+    order = _order(root)
+    plain: dict[int, int] = {}  # characters outside links
+    for node in order:
+        own = sum(len(p.strip()) if isinstance(p, str) else plain[id(p)] for p in node.parts)
+        plain[id(node)] = 0 if node.tag == "a" else own
+    within: dict[int, int] = {id(root): 0}  # other parts around each node
+    inside: dict[int, Node] = {}
+    for node in reversed(order[:-1]):
+        within[id(node)] = within[id(node.parent)] + node.other
+        around = inside.get(id(node.parent))
+        if around or node.tag in ("article", "main"):
+            inside[id(node)] = around or node
+    articles = [n for n in order if inside.get(id(n)) is n and plain[id(n)]]
+    article = min(articles, key=lambda n: (within[id(n)], -plain[id(n)]), default=None)
+    holders, node = set(), article
+    while node is not None:
+        holders.add(id(node))
+        node = node.parent
+    most = plain[id(article or root)] / 2
+
+    def leaves(part: Node | str) -> bool:
+        return isinstance(part, Node) and part.other and id(part) not in holders and (inside.get(id(part)) is not article or plain[id(part)] <= most)
+
+    for node in order:
+        node.parts = [p for p in node.parts if not leaves(p)]
+
+
+def _measure(root: Node) -> list[Node]:
+    """Fill in characters, tags and densities; return the nodes, children before parents."""
+    order = _order(root)
     for node in order:
         for part in node.parts:
             if isinstance(part, str):
@@ -167,8 +208,12 @@ def _measure(root: Node) -> list[Node]:
     return order
 
 
-def _lines(node: Node, threshold: float) -> list[str]:
-    """The blocks of a subtree in page order; dense enough parts only, but headings always."""
+def _lines(node: Node, article: Node, threshold: float) -> list[str]:
+    """The blocks of a subtree in page order: all of the article, and what is dense enough beside it."""
+    path, at = set(), article
+    while at is not None:
+        path.add(id(at))
+        at = at.parent
     lines, now = [], []
 
     def end() -> None:
@@ -186,38 +231,46 @@ def _lines(node: Node, threshold: float) -> list[str]:
         elif part.tag == "br":
             end()
         else:
-            mostly_links = part.link_chars > 0.5 * part.chars
-            if part is not node and part.tag in BLOCKS and part.tag not in HEADINGS and mostly_links and part.density < threshold:
-                end()
-                continue
             if part.tag in BLOCKS:
                 end()
                 waiting.append(None)
-            waiting += reversed(part.parts)
+            beside = id(part) in path and part is not article
+            waiting += reversed([p for p in part.parts if not beside or isinstance(p, str) or id(p) in path or _belongs(p, threshold)])
     end()
     return lines
 
 
+def _belongs(node: Node, threshold: float) -> bool:
+    """Whether a node beside the article is part of it: a title, or dense text."""
+    return node.tag in ("h1", "hgroup", "header") or node.density >= threshold
+
+
 def main_text(html: str) -> str:
     """The article of a page, one block a line; empty if the page has no text."""
     tree = _Tree()
     tree.feed(html)
     tree.close()
+    _leave_out(tree.root)
     order = _measure(tree.root)
     best = max(reversed(order), key=lambda n: n.child_densities)
     if not best.child_densities:
         best = max(reversed(order), key=lambda n: n.density)
     # Paragraphs that are parts of one article belong together, whichever of them is densest.
-    threshold, node = best.density, best
-    while node.parent is not None and node.tag != "body":
-        threshold = min(threshold, node.density)
-        node = node.parent
+    while best.parent is not None and (best.tag in _INLINE_KEPT or best.tag in _PIECES):
+        best = best.parent
     node = best
-    while node.parent is not None and node.tag not in ("article", "main", "body"):
-        if node.parent.density < threshold:
+    while node is not None and node.tag not in ("article", "main"):
+        node = node.parent
+    article = top = node = node or best
+    threshold = BESIDE * article.density
+    while article.tag not in ("article", "main", "body") and node.parent is not None and node.tag != "body":
+        beside = [p for p in node.parent.parts if isinstance(p, Node) and p is not node and p.chars]
+        if any(_belongs(p, threshold) for p in beside):
+            top = node.parent
+        elif beside:
             break
         node = node.parent
-    return "\n".join(_lines(node, threshold))
+    return "\n".join(_lines(top, article, threshold))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -188,6 +188,18 @@ def test_the_article_is_extracted_without_other_parts(spark):
     assert (rows[2].text, rows[3].text, rows[4].text, rows[5].text) == ("", "", "plain & text", "deep")
 
 
+LONG = "A sentence of the story that is long enough to stand for ordinary text, with a second half."
+
+
+def test_a_wrapper_named_after_another_part_keeps_its_article():
+    body = f"<p>{LONG}</p><p>{LONG}</p>"
+    for start, end in (('<div class="content-with-sidebar">', "</div>"), ('<div id="page" class="no-sidebar">', "</div>"), ("<form>", "</form>")):
+        for inner in (body, f"<article>{body}</article>"):
+            page = f'<body>{start}{inner}<div class="sidebar"><p>Other news</p></div>{end}</body>'
+            assert html_text.main_text(page) == f"{LONG}\n{LONG}"
+    assert html_text.main_text(f'<article><header class="entry-header"><h1>Title</h1></header>{body}</article>') == f"Title\n{LONG}\n{LONG}"
+
+
 def test_urls_are_judged_by_rule_and_exact_list(spark):
     rules = [url_filter.Rule("allow", "org"), url_filter.Rule("block", "example.org", "/en/1")]
     urls = [None, "no host", "http://A.Example.org/en/12?x", "https://example.org#top", "http://notexample.org", "x://h", "", "http://org.com/en/1"]
