@@ -200,6 +200,12 @@ def test_a_wrapper_named_after_another_part_keeps_its_article():
     assert html_text.main_text(f'<article><header class="entry-header"><h1>Title</h1></header>{body}</article>') == f"Title\n{LONG}\n{LONG}"
 
 
+def test_unnamed_notices_beside_the_text_are_left_out():
+    text = f"<div><p>{LONG}</p><p>Short.</p><p>{LONG}</p></div>"
+    page = f"<body><div><div><p>Sign up</p></div><h1>Title</h1>{text}<div><p>Ann: nice</p></div></div></body>"
+    assert html_text.main_text(page) == f"Title\n{LONG}\nShort.\n{LONG}"
+
+
 def test_urls_are_judged_by_rule_and_exact_list(spark):
     rules = [url_filter.Rule("allow", "org"), url_filter.Rule("block", "example.org", "/en/1")]
     urls = [None, "no host", "http://A.Example.org/en/12?x", "https://example.org#top", "http://notexample.org", "x://h", "", "http://org.com/en/1"]
