@@ -206,6 +206,11 @@ def test_unnamed_notices_beside_the_text_are_left_out():
     assert html_text.main_text(page) == f"Title\n{LONG}\nShort.\n{LONG}"
 
 
+def test_linked_lines_of_an_article_stay():
+    page = f"<body><article><p>{LONG}</p><p>{LONG}</p><p><a href=x>Source: the report</a></p><ul><li><a href=y>Part two</a></ul></article></body>"
+    assert html_text.main_text(page) == f"{LONG}\n{LONG}\nSource: the report\nPart two"
+
+
 def test_urls_are_judged_by_rule_and_exact_list(spark):
     rules = [url_filter.Rule("allow", "org"), url_filter.Rule("block", "example.org", "/en/1")]
     urls = [None, "no host", "http://A.Example.org/en/12?x", "https://example.org#top", "http://notexample.org", "x://h", "", "http://org.com/en/1"]
