@@ -11,6 +11,7 @@ likely quoted, not meant.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
@@ -41,6 +42,8 @@ REPORTING = frozenset(
     "sagte sagt nannte schrieb wort zitat dit disait appelé écrit mot citation dijo dice llamó escribió palabra cita".split()
 )
 QUOTED_WEIGHT, MENTIONED_WEIGHT = 0.5, 0.2
+#: What separates words as in training, with the spaces and marks beyond ASCII.
+_BETWEEN = re.compile(r"[\s!-/:-@\[-`{-~¡¿…–—" + QUOTES + "]+")
 _EDGES = ".,;:!?()[]{}<>|*_~…-–—" + QUOTES + "'`"
 
 
@@ -127,6 +130,14 @@ class Lexicon:
         return self.weights.get(hit, 0.0)
 
 
+def _found(lexicon: Lexicon, word: str) -> list[tuple[str, int]]:
+    """The terms among a word's parts between marks, or else the one that the whole word spells, as with a masked letter."""
+    word = word.strip(_EDGES).lower()
+    hits = [h for x in _BETWEEN.split(word) if (h := lexicon.find(x)) and lexicon.weight(h) > 0]
+    whole = None if hits else lexicon.find(word)
+    return [whole] if whole and lexicon.weight(whole) > 0 else hits
+
+
 def context_weight(words: list[str], at: int) -> float:
     """1 for a word that is meant; less for one in quotation marks, least if a word of reporting is near."""
     before, after = words[max(0, at - CONTEXT_WORDS) : at], words[at + 1 : at + 1 + CONTEXT_WORDS]
@@ -218,17 +229,16 @@ def _scores(lexicon: Lexicon) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
                 data, offsets = text_bytes(part.column("text"))
                 words = split(data, offsets)
                 names, first, index = np.unique(words.hashes, return_index=True, return_inverse=True)
-                hits: dict[int, tuple[str, int]] = {}
+                hits: dict[int, list[tuple[str, int]]] = {}
                 raw = data.tobytes()
                 if len(known) > 2_000_000:
                     known = set()
                 for i, name in enumerate(names.tolist()):
                     if name not in known:
                         at = first[i]
-                        word = raw[words.starts[at] : words.ends[at]].decode().strip(_EDGES).lower()
-                        hit = lexicon.find(word)
-                        if hit and lexicon.weight(hit) > 0:
-                            hits[i] = hit
+                        found = _found(lexicon, raw[words.starts[at] : words.ends[at]].decode())
+                        if found:
+                            hits[i] = found
                         else:
                             known.add(name)
                 clean = np.ones(part.num_rows)
@@ -239,8 +249,10 @@ def _scores(lexicon: Lexicon) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
                     for at, row in zip(places.tolist(), rows.tolist(), strict=True):
                         low, high = max(words.bounds[row], at - CONTEXT_WORDS), min(words.bounds[row + 1], at + CONTEXT_WORDS + 1)
                         near = [raw[words.starts[j] : words.ends[j]].decode() for j in range(low, high)]
-                        clean[row] *= 1 - lexicon.weight(hits[index[at]]) * context_weight(near, at - low)
-                        counts[row] += 1
+                        meant = context_weight(near, at - low)
+                        for hit in hits[index[at]]:
+                            clean[row] *= 1 - lexicon.weight(hit) * meant
+                            counts[row] += 1
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(1 - clean), pa.array(counts)], names=["doc_id", "score", "n_hits"])
 
     return score

@@ -155,6 +155,15 @@ def test_misspelled_terms_are_found_and_quoted_ones_count_less(frame, spark):
     assert rows[262].score == rows[263].score == 0
 
 
+def test_terms_joined_to_other_words_are_found(frame):
+    # Made-up insults, so that no real ones stand in the tests.
+    lexicon = toxicity.Lexicon({("blorgface", 0): 0.9, ("blorgface", 1): 0.8, ("zibbler", 0): 0.9}, frozenset())
+    texts = ["l'blorgface", "you...zibbler", "you-blorgface", "a\u00a0zibbler", "you blorg*ace", "zibbler/blorgface", "well-known"]
+    rows = {r.doc_id: r for r in toxicity.toxicity(frame(texts), lexicon).collect()}
+    assert [rows[i].n_hits for i in range(len(texts))] == [1, 1, 1, 1, 1, 2, 0]
+    assert all(rows[i].toxic for i in range(6))
+
+
 def test_the_automaton_agrees_with_edit_distance():
     def distance(a, b):
         row = list(range(len(b) + 1))
