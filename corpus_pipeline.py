@@ -8,7 +8,10 @@ Parquet in the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adrecs.llm.bpe import encode_texts
 from adrecs.llm.mixing import mix_sources
@@ -24,14 +27,22 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
+def _passing(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents that are not rejected, each judged by itself, whatever its doc_id."""
+    rows = staged(docs.withColumn("row_key", F.monotonically_increasing_id()), "corpus-rows")
+    keys = rejected(rows.withColumn("doc_id", F.col("row_key"))).select(F.col("doc_id").alias("row_key"))
+    return rows.join(keys, "row_key", "left_anti").select(*docs.columns)
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return _without(docs, quality_rules(docs).where("NOT kept"))
+    return _passing(docs, lambda rows: quality_rules(rows).where("NOT kept"))
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not toxic, by a lexicon learned from the labelled ones among them."""
-    return _without(docs, toxicity(docs, learn_lexicon(docs, training_labels(spark, sf_dir))).where("toxic"))
+    lexicon = learn_lexicon(docs, training_labels(spark, sf_dir))
+    return _passing(docs, lambda rows: toxicity(rows, lexicon).where("toxic"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
