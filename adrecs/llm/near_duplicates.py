@@ -42,8 +42,8 @@ TREES = 20
 FIRST_DEPTH = 2
 MAX_DEPTH = 10
 NODE_LIMIT = 4096
-#: Estimated similarity from which two documents are compared exactly; 3.5 standard errors below the threshold.
-ESTIMATE = 0.56
+#: Estimated similarity from which two documents are compared exactly; 4.6 standard errors below the threshold.
+ESTIMATE = 0.5
 
 #: Each coordinate's own order of the shingles.
 _ORDERS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)

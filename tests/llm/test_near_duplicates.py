@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
 from made_texts import ODD, words
 
 from adrecs.llm.components import connected_components
-from adrecs.llm.near_duplicates import near_duplicates
+from adrecs.llm.near_duplicates import COORDINATES, ESTIMATE, SIMILARITY_PERCENT, near_duplicates
 
 
 def _sets(texts):
@@ -65,3 +66,8 @@ def test_components_of_paths_stars_and_loops(spark):
     rows = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
     expected = {i: 0 for i in range(41)} | {i: 100 for i in range(100, 140)} | {200: 200, 300: 300, 301: 300}
     assert rows == expected
+
+
+def test_estimates_miss_a_pair_at_the_threshold_less_than_once_in_100000_times():
+    p, least = SIMILARITY_PERCENT / 100, math.ceil(ESTIMATE * COORDINATES)
+    assert sum(math.comb(COORDINATES, k) * p**k * (1 - p) ** (COORDINATES - k) for k in range(least)) < 1e-5
