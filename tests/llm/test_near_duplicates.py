@@ -68,6 +68,16 @@ def test_components_of_paths_stars_and_loops(spark):
     assert rows == expected
 
 
+def test_components_of_random_graphs(spark):
+    """Many small graphs at once, with all shapes of up to nine nodes."""
+    rng = random.Random(1)
+    edges = [(10 * g + rng.randrange(9), 10 * g + rng.randrange(9)) for g in range(400) for _ in range(rng.randrange(2, 10))]
+    edges += [(5000 + a, 5000 + b) for a, b in [(2, 0), (2, 1), (5, 1), (6, 3)]]
+    label = _components(6000, edges)
+    found = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
+    assert found == {node: label[node] for edge in edges for node in edge}
+
+
 def test_estimates_miss_a_pair_at_the_threshold_less_than_once_in_100000_times():
     p, least = SIMILARITY_PERCENT / 100, math.ceil(ESTIMATE * COORDINATES)
     assert sum(math.comb(COORDINATES, k) * p**k * (1 - p) ** (COORDINATES - k) for k in range(least)) < 1e-5
