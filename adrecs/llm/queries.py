@@ -20,6 +20,7 @@ from adrecs.llm.language_model import class_language_model
 from adrecs.llm.mixing import mix_sources
 from adrecs.llm.near_duplicates import near_duplicates
 from adrecs.llm.quality import quality_rules
+from adrecs.llm.simhash import similar_fingerprints
 from adrecs.llm.token_counts import token_counts, unigram_vocabulary
 from adrecs.llm.toxicity import learn_lexicon, toxicity
 from adrecs.llm.url_filter import Rule, judge_urls
@@ -108,3 +109,8 @@ def encoded_documents(spark: SparkSession, tables_dir: str, vocabulary: str | No
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The component of near-duplicates that each document belongs to, and the one that is kept."""
     return near_duplicates(_documents(spark, tables_dir))
+
+
+def similar_document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the component of close fingerprints that it belongs to."""
+    return similar_fingerprints(_documents(spark, tables_dir))
