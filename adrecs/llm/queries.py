@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrecs.llm.bpe import encode_texts
+from adrecs.llm.divergence import source_divergence as divergence
 from adrecs.llm.fingerprints import half_edits
 from adrecs.llm.html_text import extract_text
 from adrecs.llm.language_model import class_language_model
@@ -114,3 +115,8 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The SimHash fingerprint of every document and the component of close fingerprints that it belongs to."""
     return similar_fingerprints(_documents(spark, tables_dir))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and the words that set each apart."""
+    return divergence(_documents(spark, tables_dir))
