@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -91,7 +91,7 @@ class ByteBpe(dict):
         self.path = path
 
     def __reduce__(self):
-        return ByteBpe, (self.path,)
+        return _kept, (self.path,)
 
     @cached_property
     def _file(self) -> dict:
@@ -151,6 +151,12 @@ class ByteBpe(dict):
         return b"".join(map(self._texts.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=2)
+def _kept(path: str) -> ByteBpe:
+    """The encoder of a file, kept by a Python worker for all tasks it runs, with the pieces that they have seen."""
+    return ByteBpe(path)
+
+
 def encode_texts(documents: DataFrame, vocabulary: str) -> DataFrame:
     """Columns doc_id, ids, n_tokens, ids_sha256 and decoded_sha256 of every whole text.
 
