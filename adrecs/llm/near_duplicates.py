@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adrecs.llm.components import connected_components
+from adrecs.llm.skew import possible_members
 from adrecs.llm.staging import staged
 from adrecs.llm.words import mix, shingle_set, slices, split, text_bytes
 
@@ -333,7 +334,7 @@ def near_duplicates(documents: DataFrame, node_limit: int = NODE_LIMIT) -> DataF
 
     # Only documents of a family are compared by their full sets.
     wanted = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").dropDuplicates(["doc_id"])
+    texts = possible_members(documents.select(F.col("doc_id").cast("long"), "text"), wanted, "doc_id").join(wanted, "doc_id").dropDuplicates(["doc_id"])
     sets = texts.select("family", "doc_id", "text").mapInArrow(_full_sets, _SETS)
     sizes = families.groupBy(F.col("component").alias("family")).agg(F.count("*").alias("n")).where(F.col("n") > node_limit)
     if sizes.isEmpty():
