@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding with a segment tree over adjacent pairs.
 
 A piece of text is a row of symbols.  The leaves of a segment tree hold the
-merge rank of each adjacent pair, and every inner node the smaller rank of its
-two children, the left one on ties; so the root gives the leftmost pair of the
+merge rank of each adjacent pair, and every inner node the smallest rank of its
+children, the leftmost on ties; so the root gives the leftmost pair of the
 lowest rank.  A merge changes three leaves, each in logarithmic time, until no
 pair can be merged.
 """
@@ -24,6 +24,8 @@ from adrecs.llm.words import slices
 
 _SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 _NONE = 1 << 62
+#: Children of a node of the segment tree; most pieces then need the root only.
+_CHILDREN = 16
 #: Encoded pieces that a task remembers; beyond it, it starts anew.
 _REMEMBERED = 400_000
 
@@ -45,41 +47,36 @@ def merge_pieces(symbols: list[int], merges: dict[tuple[int, int], int]) -> list
     n = len(symbols)
     if n < 2:
         return symbols
-    found = merges.get
-    width = 1 << (n - 1).bit_length()
-    # An entry orders by rank and then by place, so the smaller of two is also the left one on ties.
-    tree = [_NONE] * (2 * width)
-    symbols = symbols.copy()
-    shift = 32
-    made = [0] * n
-    for i in range(n - 1):
-        if (hit := found((symbols[i], symbols[i + 1]))) is not None:
-            tree[width + i], made[i] = hit >> 32 << shift | i, hit & 0xFFFFFFFF
-    for node in range(width - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-    following, before = list(range(1, n + 1)), list(range(-1, n - 1))
-    while (best := tree[1]) < _NONE:
-        i = best & 0xFFFFFFFF
+    rank_of, low = merges.get, 0xFFFFFFFF
+    # An entry orders by rank and then by place, so the smallest is also the leftmost on ties.
+    leaves = [_NONE if (hit := rank_of(pair)) is None else hit & ~low | i for i, pair in enumerate(zip(symbols, symbols[1:], strict=False))]
+    levels = [leaves]
+    while len(levels[-1]) > _CHILDREN:
+        below = levels[-1]
+        levels.append([min(below[at : at + _CHILDREN]) for at in range(0, len(below), _CHILDREN)])
+    top, inner = levels[-1], list(zip(levels[:-1], levels[1:], strict=True))
+    symbols, following, before = symbols.copy(), list(range(1, n + 1)), list(range(-1, n - 1))
+    while (best := min(top)) < _NONE:
+        i = best & low
         gone = following[i]
         after = following[gone]
-        symbols[i], symbols[gone], following[i] = made[i], -1, after
-        changed = [gone, i]
+        symbol = symbols[i] = rank_of((symbols[i], symbols[gone])) & low
+        symbols[gone], following[i] = -1, after
         if after < n:
             before[after] = i
-        if before[i] >= 0:
-            changed.append(before[i])
-        for at in changed:
-            right = following[at]
-            hit = found((symbols[at], symbols[right])) if at != gone and right < n else None
-            entry = _NONE
-            if hit is not None:
-                entry, made[at] = hit >> 32 << shift | at, hit & 0xFFFFFFFF
-            node = width + at
-            while node and tree[node] != entry:
-                tree[node] = entry
-                node >>= 1
-                if node:
-                    entry = min(tree[2 * node], tree[2 * node + 1])
+            leaves[gone] = _NONE
+            leaves[i] = _NONE if (hit := rank_of((symbol, symbols[after]))) is None else hit & ~low | i
+        else:
+            leaves[i] = _NONE
+        left = before[i]
+        if left >= 0:
+            leaves[left] = _NONE if (hit := rank_of((symbols[left], symbol))) is None else hit & ~low | left
+        if inner:
+            changed = {i // _CHILDREN, min(gone, n - 2) // _CHILDREN, max(left, 0) // _CHILDREN}
+            for below, above in inner:
+                for node in changed:
+                    above[node] = min(below[node * _CHILDREN : (node + 1) * _CHILDREN])
+                changed = {node // _CHILDREN for node in changed}
     return [s for s in symbols if s >= 0]
 
 
