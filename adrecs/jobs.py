@@ -26,13 +26,13 @@ from pyspark.sql import functions as F
 
 from adrecs import schemas as S
 from adrecs.functions.dates import parse_day
-from adrecs.operators import approx, audit, backtest, conform, counts, logs, ranking, reports, stored
+from adrecs.operators import approx, audit, backtest, conform, counts, logs, ranges, ranking, reports, settling, stored
 from adrecs.operators.active import ActiveList
-from adrecs.plans import refresh
+from adrecs.plans import daily, nightly, refresh
 from adrecs.parallel import run_together
 from adrecs.streaming import pipelines as streaming
 from adrecs.sources.catalog import TableFolder
-from adrecs.sources.files import new_run_dir, write_csv
+from adrecs.sources.files import new_run_dir
 from adrecs.operators.upsert import stage, upsert_model
 from adrecs.sources.models import conform_model_rows, read_model, scan_model, write_model_partitions
 
@@ -77,10 +77,14 @@ def _midnight(day: dt.date) -> dt.datetime:
 # ---------------------------------------------------------------- logs
 
 
-def filter_active_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write both logs filtered to active advertisers; return them tagged by source."""
+def filter_active_logs(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write both logs filtered to active advertisers; return them tagged by source.
+
+    They are written to ``ads_views`` and ``product_views`` in the folder
+    ``out``, replacing those of the run before, or in a new folder.
+    """
     t = _t(tables_dir)
-    run = new_run_dir(spark, "filter_active_logs")
+    run = out or new_run_dir(spark, "filter_active_logs")
     logs.write_filtered_logs(
         t.ads_views(spark), t.product_views(spark), t.advertiser_ids(spark), f"{run}/ads_views", f"{run}/product_views"
     )
@@ -180,16 +184,7 @@ def dates_touched_since(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _staged_list(spark: SparkSession, rows: DataFrame, name: str, path: str | None) -> DataFrame:
-    """Write a staged list as a headered CSV folder, replacing the previous one, and read it back.
-
-    Each file lists its rows by advertiser, day and rank.  Ids may hold line
-    breaks or be empty, so the list -- at most 20 rows per advertiser-day -- is
-    read across line ends and an empty field is an empty id.
-    """
-    path = path or f"{new_run_dir(spark, 'staged')}/{name}"
-    write_csv(rows.sortWithinPartitions("advertiser_id", "date", "rank"), path)
-    read = spark.read.schema(rows.schema).option("header", True).option("escape", '"').option("multiLine", True).csv(path)
-    return read.fillna("", ["advertiser_id", "product_id"])
+    return daily.staged_list(spark, rows, path or f"{new_run_dir(spark, 'staged')}/{name}")
 
 
 def top_ctr(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -228,6 +223,12 @@ def ties_at_cut(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.ties_at_cut(t.ads_views(spark), t.product_views(spark), t.advertiser_ids(spark))
 
 
+def ranking_settling_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model and delay in days, how many daily lists late rows stopped changing after that delay."""
+    t = _t(tables_dir)
+    return settling.ranking_settling_time(t.ads_views(spark), t.product_views(spark), t.advertiser_ids(spark))
+
+
 def backtest_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per model and active advertiser, how well daily lists foresee the next day's clicks."""
     t = _t(tables_dir)
@@ -338,6 +339,41 @@ def model_overlap_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.model_overlap_by_day(*_models(spark, tables_dir))
 
 
+def _default_ranges(last: dt.date) -> list[tuple[dt.date, dt.date]]:
+    """The last day, week and four weeks, and the week before the last."""
+    return [(last - dt.timedelta(days=a), last - dt.timedelta(days=b)) for a, b in ((0, 0), (6, 0), (27, 0), (13, 7))]
+
+
+def model_overlap_in_ranges(
+    spark: SparkSession, tables_dir: str, day_ranges: list[tuple[dt.date, dt.date]] | None = None
+) -> DataFrame:
+    """Products that each model, and both, stored per advertiser in ranges of days.
+
+    By default the ranges are the lookup day, the 7 and the 28 days ending on
+    it, and the 7 days before the last 7.
+    """
+    day_ranges = _default_ranges(lookup_day(spark, tables_dir)) if day_ranges is None else day_ranges
+    return ranges.model_overlap_in_ranges(*_models(spark, tables_dir), day_ranges)
+
+
+def products_viewed_in_ranges(
+    spark: SparkSession, tables_dir: str, day_ranges: list[tuple[dt.date, dt.date]] | None = None
+) -> DataFrame:
+    """Estimated distinct products viewed per active advertiser in ranges of days, from a kept table of daily summaries.
+
+    The table is filled from the view log in two steps, as two nightly runs
+    would.  The default ranges are those of ``model_overlap_in_ranges``, ending
+    on the latest valid day of the log.
+    """
+    t, table = _t(tables_dir), f"{new_run_dir(spark, 'products_viewed')}/summaries"
+    views = t.product_views(spark)
+    last = _latest_day(views)
+    landed_late = F.coalesce(F.col("received_at") >= F.lit(_midnight(last)), F.lit(False))
+    ranges.extend_view_summaries(views.where(~landed_late), table, "until-yesterday")
+    ranges.extend_view_summaries(views.where(landed_late), table, "today")
+    return ranges.products_viewed_in_ranges(spark, table, t.advertiser_ids(spark), _default_ranges(last) if day_ranges is None else day_ranges)
+
+
 def model_agreement_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per advertiser and day: rows per model, shared products and their share."""
     return reports.model_agreement_by_day(*_models(spark, tables_dir))
@@ -563,6 +599,60 @@ def replay_daily_refreshes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def daily_recommendations_job(
+    spark: SparkSession,
+    tables_dir: str,
+    ctr_table: str | None = None,
+    products_table: str | None = None,
+    run_dir: str | None = None,
+    as_of: dt.date | None = None,
+) -> DataFrame:
+    """The whole daily job on the caller's stored tables; returns every advertiser's lists for ``as_of``.
+
+    ``run_dir`` is the job's working folder, the same for every run.  Without
+    table locations, copies of the folder's stored tables are updated.
+    ``as_of`` is the lookup day unless given.
+    """
+    t, run = _t(tables_dir), run_dir or new_run_dir(spark, "daily_recommendations")
+    if (ctr_table is None) != (products_table is None):
+        raise ValueError("give the locations of both stored tables or of neither")
+    if ctr_table is None:
+        ctr_table, products_table = _copy_models(spark, tables_dir, new_run_dir(spark, "daily_tables"))
+    return daily.daily_recommendations(
+        spark, t.ads_views(spark), t.product_views(spark), t.advertiser_ids(spark), ctr_table, products_table, run,
+        as_of or lookup_day(spark, tables_dir),
+    )
+
+
+def _run_nights(spark: SparkSession, tables_dir: str, purpose: str, all_days: bool = False) -> tuple[str, str, str]:
+    """The seven nightly runs ending on the latest traffic day, on copies of the stored tables: tables and state folder."""
+    t, run = _t(tables_dir), new_run_dir(spark, purpose)
+    as_of = latest_traffic_day(spark, tables_dir)
+    places = (*_copy_models(spark, tables_dir, run), f"{run}/state")
+    nightly.keep_given_rows(spark, *places)
+    listed = ActiveList(t.advertiser_ids(spark))
+    for i in range(6, -1, -1):
+        day = as_of - dt.timedelta(days=i)
+        nightly.nightly_refresh(spark, t.ads_views(spark), t.product_views(spark), listed, *places, day, all_days)
+    return places
+
+
+def refresh_from_new_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both stored tables after seven nightly runs, each of which read only the rows landed since the one before."""
+    ctr_table, products_table, _ = _run_nights(spark, tables_dir, "refresh_from_new_rows")
+    return refresh.tagged_models(spark, ctr_table, products_table)
+
+
+def refresh_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of seven nightly runs did to each stored table: dates ranked, rows inserted, updated and kept."""
+    return nightly.run_log(spark, _run_nights(spark, tables_dir, "refresh_run_log", all_days=True)[2])
+
+
+def stored_row_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value that the stored tables held over seven nightly runs, and between which runs."""
+    return nightly.row_versions(spark, _run_nights(spark, tables_dir, "stored_row_versions")[2])
+
+
 # ---------------------------------------------------------------- streaming
 
 

@@ -98,3 +98,11 @@ def upsert_model(
     if dates:
         write_model_partitions(spark.read.schema(model.schema).parquet(merged_path), table, model)
     touch(spark, marker)
+
+
+def complete_upsert(spark: SparkSession, table: str, model: S.Model, run_dir: str) -> None:
+    """Finish a stopped upsert of ``run_dir`` if it may have begun to replace days of the table."""
+    merged_path, marker = f"{run_dir}/merged/{model.table}", f"{run_dir}/committed/{model.table}"
+    if done(spark, merged_path) and not path_exists(spark, marker):
+        write_model_partitions(spark.read.schema(model.schema).parquet(merged_path), table, model)
+        touch(spark, marker)

@@ -41,7 +41,7 @@ def tagged_models(spark: SparkSession, ctr_table: str, products_table: str) -> D
     return ctr.unionByName(views).select(*MODEL_COLUMNS)
 
 
-def _upsert_both(
+def upsert_both(
     spark: SparkSession,
     ctr_rows: DataFrame,
     product_rows: DataFrame,
@@ -49,6 +49,7 @@ def _upsert_both(
     products_table: str,
     run_dir: str,
 ) -> None:
+    """Stage new rankings of both models in the run folder, check both, then upsert each into its table."""
     ctr_new, views_new = run_together(
         lambda: stage(spark, conform_model_rows(ctr_rows, S.TOP_CTR), f"{run_dir}/new/{S.TOP_CTR.table}"),
         lambda: stage(spark, conform_model_rows(product_rows, S.TOP_PRODUCT), f"{run_dir}/new/{S.TOP_PRODUCT.table}"),
@@ -89,7 +90,7 @@ def refresh_models(
         chosen = sorted(set(dates))
         ctr_rows = ctr_rows.where(F.col("date").isin(chosen))
         product_rows = product_rows.where(F.col("date").isin(chosen))
-    _upsert_both(spark, ctr_rows, product_rows, ctr_table, products_table, run_dir)
+    upsert_both(spark, ctr_rows, product_rows, ctr_table, products_table, run_dir)
     return tagged_models(spark, ctr_table, products_table)
 
 
@@ -156,7 +157,7 @@ def incremental_refresh_models(
         ctr_rows, product_rows = top_ctr(ads, listed), top_products(views, listed)
     else:
         ctr_rows, product_rows = _touched_rankings(spark, ads, views, listed, since, run_dir)
-    _upsert_both(spark, ctr_rows, product_rows, ctr_table, products_table, run_dir)
+    upsert_both(spark, ctr_rows, product_rows, ctr_table, products_table, run_dir)
     if newest is not None:
         spark.createDataFrame([(newest,)], "last_run timestamp").write.mode("append").parquet(state_dir)
     return tagged_models(spark, ctr_table, products_table)
@@ -261,7 +262,7 @@ def replay_daily_refreshes(
     days = sorted(set(run_days))
     if days:
         ctr_rows, product_rows = replay_rankings(spark, ads, views, advertiser_ids, days, run_dir)
-        _upsert_both(spark, ctr_rows, product_rows, ctr_table, products_table, run_dir)
+        upsert_both(spark, ctr_rows, product_rows, ctr_table, products_table, run_dir)
     else:
         create_model_table(spark, ctr_table, S.TOP_CTR)
         create_model_table(spark, products_table, S.TOP_PRODUCT)

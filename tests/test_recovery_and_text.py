@@ -36,12 +36,12 @@ def test_rows_landing_between_a_stopped_run_and_its_repeat_are_ranked_later(spar
     def run(views, folder):
         return refresh.incremental_refresh_models(spark, ads, views, _ids(spark, "A"), *tables, f"{scratch}/{folder}", f"{scratch}/state")
 
-    real = refresh._upsert_both
+    real = refresh.upsert_both
     stop = lambda *a, **k: (real(*a, **k), (_ for _ in ()).throw(RuntimeError("stopped")))
-    monkeypatch.setattr(refresh, "_upsert_both", stop)
+    monkeypatch.setattr(refresh, "upsert_both", stop)
     with pytest.raises(RuntimeError, match="stopped"):
         run(early, "one")
-    monkeypatch.setattr(refresh, "_upsert_both", real)
+    monkeypatch.setattr(refresh, "upsert_both", real)
     run(later, "one")
     rows = run(later, "two").where("model = 'TopProduct'").collect()
     assert sorted((r.advertiser_id, r.product_id) for r in rows) == [("A", "p1"), ("A", "p2")]
