@@ -5,7 +5,9 @@ lowered where much of the text is in links.  The node whose children have the
 largest sum of densities holds the article, and is returned whole.  Blocks
 beside it belong to it only if they are dense enough themselves.  Parts that
 name themselves as something else, such as menus and comments, are left out
-first, unless they hold the article or most of the text.
+first, unless they hold the article or most of the text.  Within an article only
+a class or role that means such a part as a whole counts, or an id that means
+reader comments, and never on a heading or paragraph.
 """
 
 from __future__ import annotations
@@ -45,6 +47,13 @@ OTHER_PARTS = frozenset(
     "dialog disqus footer form header masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted promotion related "
     "reply replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that name a part together with one of ``OTHER_PARTS``, as in related-posts or share-buttons.
+PART_KINDS = frozenset(
+    "area articles bar block box button buttons content container form icons inline inner item items label links list outer panel posts row section slot "
+    "stories text title unit wrap wrapper".split()
+)
+#: Never another part inside an article, whatever their names: headings and paragraphs.
+TEXT_ELEMENTS = frozenset("p h1 h2 h3 h4 h5 h6 hgroup blockquote pre".split())
 _NAMES = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 #: An element that opens ends these, if it is directly inside one.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -72,15 +81,26 @@ def _is_other(tag: str, attributes: list[tuple[str, str | None]], in_article: bo
         return True
     if tag in ("body", "html", "main", "article"):
         return False
-    names = OTHER_PARTS - {"header"} if in_article else OTHER_PARTS  # an article's header has its title
     for name, value in attributes:
         if name in ("hidden",) or name == "aria-hidden" and value == "true":
             return True
-        if name in ("class", "id", "role") and value and not names.isdisjoint(x.lower() for x in _NAMES.findall(value)):
+        if not value:
+            continue
+        if in_article:
+            named = name in ("class", "role") or name == "id" and ("comments" in value or "disqus" in value)
+            if named and tag not in TEXT_ELEMENTS and any(map(_names_a_part, value.split())):
+                return True
+        elif name in ("class", "id", "role") and not OTHER_PARTS.isdisjoint(x.lower() for x in _NAMES.findall(value)):
             return True
     return False
 
 
+def _names_a_part(name: str) -> bool:
+    """Whether a whole class name or role means another part; an article's header has its title."""
+    words = {x.lower() for x in _NAMES.findall(name)}
+    return not words.isdisjoint(OTHER_PARTS) and "header" not in words and words <= OTHER_PARTS | PART_KINDS
+
+
 class _Tree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -249,6 +269,8 @@ def main_text(html: str) -> str:
     """The article of a page, one block a line; empty if the page has no text."""
     tree = _Tree()
     tree.feed(html)
+    if tree.rawdata.startswith("<!--"):
+        tree.rawdata = ""  # a comment that is never closed runs to the end
     tree.close()
     _leave_out(tree.root)
     order = _measure(tree.root)

@@ -258,3 +258,15 @@ def test_empty_tables_give_empty_results(frame, spark):
         url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string"), [], F.lit(True)),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_sections_of_an_article_stay_whatever_their_ids():
+    """Headings and sections whose ids or classes hold a word such as search; parts named as a whole go."""
+    page = f"""<html><body><nav>Menu</nav><article><h1>Title</h1><p>{LONG}</p><h2 id="related-work">Related work</h2><p>{LONG}</p>
+    <h2 id="search">Search</h2><p class="search">{LONG}</p><section id="social-history" class="social-history"><h3>Life</h3><p>{LONG}</p></section>
+    <div class="related-posts"><p>{LONG}</p></div><div class="share-buttons">Share this</div><div class="ad">Buy now</div><div id="comments"><p>{LONG}</p></div></article></body></html>"""
+    assert html_text.main_text(page).split("\n") == ["Title", LONG, "Related work", LONG, "Search", LONG, "Life", LONG]
+
+
+def test_a_comment_that_is_never_closed_has_no_text():
+    assert html_text.main_text(f"<article><p>{LONG}</p><script>x = '<!--'</script><p>{LONG}</p></article><!-- cut off <p>gone") == f"{LONG}\n{LONG}"
