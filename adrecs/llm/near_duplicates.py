@@ -41,7 +41,8 @@ SHINGLE_WORDS = 5
 COORDINATES = 64
 TREES = 20
 FIRST_DEPTH = 2
-MAX_DEPTH = 10
+#: Deeper nodes would part similar documents too often: in all trees together about one pair in a hundred at this depth.
+MAX_DEPTH = 6
 NODE_LIMIT = 4096
 #: Estimated similarity from which two documents are compared exactly; 4.6 standard errors below the threshold.
 ESTIMATE = 0.5
