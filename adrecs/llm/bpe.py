@@ -26,8 +26,8 @@ _SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}
 _NONE = 1 << 62
 #: Children of a node of the segment tree; most pieces then need the root only.
 _CHILDREN = 16
-#: Encoded pieces that a task remembers; beyond it, it starts anew.
-_REMEMBERED = 400_000
+#: Encoded pieces that a task remembers, twice: those seen lately, and those seen before them.
+_REMEMBERED = 200_000
 
 
 def byte_letters() -> list[str]:
@@ -86,48 +86,43 @@ class ByteBpe(dict):
     def __init__(self, path: str):
         super().__init__()
         self.path = path
+        self._earlier: dict[str, bytes] = {}
 
     def __reduce__(self):
         return _kept, (self.path,)
 
     @cached_property
-    def _file(self) -> dict:
+    def _tables(self) -> tuple[list[int], dict[tuple[int, int], int], dict[str, int], dict[int, bytes]]:
+        """The id of each byte, the merges, the added tokens, and the bytes of each id."""
         with open(self.path, encoding="utf-8") as f:
-            return json.load(f)
-
-    @cached_property
-    def _bytes(self) -> list[int]:
-        vocabulary = self._file["model"]["vocab"]
-        return [vocabulary[letter] for letter in byte_letters()]
-
-    @cached_property
-    def _merges(self) -> dict[tuple[int, int], int]:
-        vocabulary, merges = self._file["model"]["vocab"], {}
-        for rank, pair in enumerate(self._file["model"]["merges"]):
+            file = json.load(f)
+        vocabulary, merges, letters = file["model"]["vocab"], {}, byte_letters()
+        for rank, pair in enumerate(file["model"]["merges"]):
             a, b = pair.split(" ") if isinstance(pair, str) else pair
             merges[vocabulary[a], vocabulary[b]] = rank << 32 | vocabulary[a + b]
-        return merges
-
-    @cached_property
-    def _special(self) -> dict[str, int]:
-        return {x["content"]: x["id"] for x in self._file["added_tokens"]}
+        special = {x["content"]: x["id"] for x in file["added_tokens"]}
+        values = {letter: b for b, letter in enumerate(letters)}
+        texts = {i: bytes(values[c] for c in piece) for piece, i in vocabulary.items() if piece not in special}
+        return [vocabulary[letter] for letter in letters], merges, special, texts | {i: name.encode() for name, i in special.items()}
 
     @cached_property
     def _cut(self) -> regex.Pattern | None:
-        names = sorted(self._special, key=len, reverse=True)
+        names = sorted(self._tables[2], key=len, reverse=True)
         return regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
 
-    @cached_property
-    def _texts(self) -> dict[int, bytes]:
-        values = {letter: b for b, letter in enumerate(byte_letters())}
-        texts = {i: bytes(values[c] for c in piece) for piece, i in self._file["model"]["vocab"].items()}
-        return texts | {i: name.encode() for name, i in self._special.items()}
+    def forget(self) -> None:
+        """Free the memory of the pieces seen so far."""
+        self.clear()
+        self._earlier = {}
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= _REMEMBERED:
+            self._earlier = dict(self)
             self.clear()
-        letters = self._bytes
-        ids = np.array(merge_pieces([letters[b] for b in piece.encode()], self._merges), "<u4").tobytes()
+        ids = self._earlier.get(piece)
+        if ids is None:
+            letters, merges, _, _ = self._tables
+            ids = np.array(merge_pieces([letters[b] for b in piece.encode()], merges), "<u4").tobytes()
         if len(piece) < 100:
             self[piece] = ids
         return ids
@@ -138,19 +133,19 @@ class ByteBpe(dict):
         found = []
         for i, part in enumerate(parts):
             if i % 2:
-                found.append(np.array([self._special[part]], "<u4").tobytes())
+                found.append(np.array([self._tables[2][part]], "<u4").tobytes())
             else:
                 found += map(self.__getitem__, _SPLIT.findall(part))
         return np.frombuffer(b"".join(found), "<u4")
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``; bytes that are not UTF-8 become replacement characters."""
-        return b"".join(map(self._texts.__getitem__, ids.tolist())).decode("utf-8", "replace")
+        return b"".join(map(self._tables[3].__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
 def _kept(path: str) -> ByteBpe:
-    """The encoder of a file, kept by a Python worker for all tasks it runs, with the pieces that they have seen."""
+    """The encoder of a file, kept by a Python worker for all tasks it runs."""
     return ByteBpe(path)
 
 
@@ -180,6 +175,7 @@ def encode_texts(documents: DataFrame, vocabulary: str) -> DataFrame:
                         "decoded_sha256": [hashlib.sha256(bpe.decode(x).encode()).hexdigest() for x in found],
                     }
                 )
+        bpe.forget()
 
     rows = documents.select(F.col("doc_id").cast("long"), "text")
     return rows.mapInArrow(encode, "doc_id long, ids array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string")
