@@ -35,7 +35,10 @@ def spread_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how
     ``spread_by`` is a column of ``rows`` that differs between the rows of a
     crowded key; its hash deals them out, so a repeated task deals them alike.
     """
-    codes = F.broadcast(crowded_codes(rows, key, limit).withColumn("_crowded", F.lit(True)))
+    crowded = crowded_codes(rows, key, limit)
+    if crowded.isEmpty():
+        return rows.join(table, key, how)
+    codes = F.broadcast(crowded.withColumn("_crowded", F.lit(True)))
     salt = F.when(F.col("_crowded"), F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int")).otherwise(0)
     salts = F.when(F.col("_crowded"), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
     left = rows.withColumn("_code", key_code(key)).join(codes, "_code", "left").withColumn("_salt", salt).drop("_code", "_crowded")
