@@ -26,7 +26,22 @@ from pyspark.sql import functions as F
 
 from adrecs import schemas as S
 from adrecs.functions.dates import parse_day
-from adrecs.operators import approx, audit, backtest, conform, counts, logs, ranges, ranking, reports, settling, stored
+from adrecs.operators import (
+    approx,
+    audit,
+    backtest,
+    conform,
+    counts,
+    forecast,
+    levels,
+    logs,
+    ranges,
+    ranking,
+    reports,
+    settling,
+    smoothing,
+    stored,
+)
 from adrecs.operators.active import ActiveList
 from adrecs.plans import daily, nightly, refresh
 from adrecs.parallel import run_together
@@ -132,6 +147,20 @@ def advertiser_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.advertiser_daily_summary(t.ads_views(spark), t.product_views(spark), t.advertiser_ids(spark))
 
 
+def traffic_levels(
+    spark: SparkSession, tables_dir: str, from_date: dt.date | None = None, to_date: dt.date | None = None
+) -> DataFrame:
+    """Stretches of steady daily traffic per measure and active advertiser, by default over up to a year of the log."""
+    run = new_run_dir(spark, "traffic_levels")
+    summary = stage(spark, advertiser_daily_summary(spark, tables_dir), f"{run}/summary")
+    ends = summary.agg(F.min("date").alias("first"), F.max("date").alias("last")).first()
+    to_date = to_date or ends["last"]
+    if to_date is None:
+        raise ValueError("no active advertiser has traffic")
+    from_date = from_date or max(ends["first"] or to_date, to_date - dt.timedelta(days=364))
+    return levels.traffic_levels(spark, summary, from_date, to_date, run)
+
+
 def advertiser_traffic_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each advertiser id's row count and share of each log, and whether it is listed."""
     t = _t(tables_dir)
@@ -235,6 +264,35 @@ def backtest_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backtest.backtest_models(t.ads_views(spark), t.product_views(spark), t.advertiser_ids(spark))
 
 
+def smoothed_top_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily lists by click-through rates that allow for few impressions.
+
+    How well they and the TopCTR lists foresee the next day's clicks is written
+    beside the counts, to ``comparison`` in the job's folder.
+    """
+    t = _t(tables_dir)
+    run = new_run_dir(spark, "smoothed_top_ctr")
+    daily_counts = stage(spark, counts.active_daily_ad_counts(t.ads_views(spark), t.advertiser_ids(spark)), f"{run}/counts")
+    lists = stage(spark, smoothing.smoothed_top_ctr(daily_counts), f"{run}/lists")
+    backtest.compare_with_top_ctr(daily_counts, lists, "SmoothedCTR").write.parquet(f"{run}/comparison")
+    return lists
+
+
+def next_day_recommendations(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Each active advertiser's products with most expected clicks on the day after ``as_of``, by default the latest.
+
+    How well such lists and both stored models foresaw the clicks of the days
+    before is written to ``comparison`` in the job's folder.
+    """
+    t = _t(tables_dir)
+    as_of = as_of or latest_traffic_day(spark, tables_dir)
+    run = new_run_dir(spark, "next_day_recommendations")
+    landed = forecast.landed_counts(t.ads_views(spark), t.product_views(spark), t.advertiser_ids(spark))
+    landed = stage(spark, landed, f"{run}/counts")
+    measures = stage(spark, forecast.compare_on_past_days(landed, as_of), f"{run}/comparison")
+    return forecast.next_day_recommendations(landed, as_of, forecast.best_prior(measures))
+
+
 def weekly_top_products(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Top 20 most viewed products per active advertiser over seven days, by default the last of the log."""
     t = _t(tables_dir)
