@@ -4,7 +4,9 @@ Each document gets a vector of transformed statistics.  For each language and
 source a minimum-covariance-determinant estimate gives the centre and spread of
 the tightest three quarters of its documents, so junk cannot widen its own
 limits, and a document too far from the centre by Mahalanobis distance is
-rejected.  Two fixed rules reject very short and very repetitive texts before
+rejected.  The estimates of a source are blended with those of its language, and
+these with those of the whole corpus: the fewer documents, the less their own
+estimate counts.  Two fixed rules reject very short and very repetitive texts before
 that.
 """
 
@@ -26,8 +28,8 @@ MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
 
-#: A language and source with fewer documents that pass the fixed rules is judged by all of its language, and a small language by the whole corpus.
-MIN_GROUP = 500
+#: Documents that the estimate of a language counts for beside a source's own, and that of the corpus beside a language's own.
+PRIOR_DOCUMENTS = 500
 #: Part of each group that its estimate rests on.
 CORE = 0.75
 STEPS = 5
@@ -101,19 +103,7 @@ def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _label(*columns: str) -> Column:
     """One text for the values of ``columns``, in which null differs from any value."""
-    return F.to_json(F.struct(*columns))
-
-
-def _groups(statistics: DataFrame) -> DataFrame:
-    """Columns own, group, feeds: the group that judges each language and source, and all groups whose estimates its documents serve."""
-    sizes = statistics.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("n"))
-    sizes = sizes.withColumn("own", _label("lang", "source")).withColumn("by_lang", _label("lang"))
-    languages = sizes.groupBy("by_lang").agg(F.sum("n").alias("of_lang"), F.min("n").alias("least"))
-    any_small = bool(languages.where(F.col("of_lang") < MIN_GROUP).head(1))
-    large, large_lang = F.col("n") >= MIN_GROUP, F.col("of_lang") >= MIN_GROUP
-    feeds = F.array(F.when(large, F.col("own")), F.when(large_lang & (F.col("least") < MIN_GROUP), F.col("by_lang")), F.lit("" if any_small else None))
-    group = F.when(large, F.col("own")).when(large_lang, F.col("by_lang")).otherwise("")
-    return sizes.join(languages, "by_lang").select("own", group.alias("group"), F.array_compact(feeds).alias("feeds"))
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
 
 
 def _sized(small: DataFrame) -> DataFrame:
@@ -129,11 +119,18 @@ def _distance() -> Column:
     return sum(terms[1:], terms[0])
 
 
-_ESTIMATE = "group string, centre array<double>, inverse array<double>"
+_ESTIMATE = "group string, n double, centre array<double>, spread array<double>, inverse array<double>"
+_JUDGE = "own string, centre array<double>, inverse array<double>"
+
+
+def _inverse(spread: np.ndarray) -> list[float]:
+    """The inverse covariance for distances, from the covariance of a group's nearest documents."""
+    # The nearest documents understate the spread of all by about a quarter at this core size.
+    return np.linalg.inv(spread * 1.35 + np.diag(np.square(FLOORS))).ravel().tolist()
 
 
 def _solve(bins: pd.DataFrame) -> pd.DataFrame:
-    """Centre and inverse covariance of a group's nearest documents, from its moments by distance."""
+    """Number of documents, and centre and covariance of a group's nearest documents, from its moments by distance."""
     bins = bins.sort_values("ring")
     counts = bins["n"].to_numpy(float)
     before = np.concatenate([[0], np.cumsum(counts)[:-1]])
@@ -145,9 +142,39 @@ def _solve(bins: pd.DataFrame) -> pd.DataFrame:
     spread = np.zeros((k, k))
     spread[np.triu_indices(k)] = (share[:, None] * products).sum(axis=0) / n
     spread = spread + np.triu(spread, 1).T - np.outer(centre, centre)
-    # The nearest documents understate the spread of all by about a quarter at this core size.
-    inverse = np.linalg.inv(spread * 1.35 + np.diag(np.square(FLOORS)))
-    return pd.DataFrame({"group": [bins["group"].iloc[0]], "centre": [centre.tolist()], "inverse": [inverse.ravel().tolist()]})
+    return pd.DataFrame({
+        "group": [bins["group"].iloc[0]], "n": [counts.sum()], "centre": [centre.tolist()],
+        "spread": [spread.ravel().tolist()], "inverse": [_inverse(spread)],
+    })
+
+
+def _blend(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The centre and inverse covariance that judge each source; its language and itself can lack estimates."""
+    k = len(FEATURES)
+    for frame in frames:
+        judges = []
+        for row in frame.itertuples(index=False):
+            centre, spread = np.asarray(row.corpus["centre"]), np.reshape(row.corpus["spread"], (k, k))
+            for part in (row.language, row.source):
+                if part is not None:
+                    share = part["n"] / (part["n"] + PRIOR_DOCUMENTS)
+                    gap = np.asarray(part["centre"]) - centre
+                    spread = share * np.reshape(part["spread"], (k, k)) + (1 - share) * (spread + share * np.outer(gap, gap))
+                    centre = centre + share * gap
+            judges.append((row.own, centre.tolist(), _inverse(spread)))
+        yield pd.DataFrame(judges, columns=["own", "centre", "inverse"])
+
+
+def _judges(statistics: DataFrame) -> DataFrame:
+    """Centre and inverse covariance for the documents of each language and source."""
+    fed = statistics.where("NOT base_failed").withColumn("group", F.explode(F.array("own", "by_lang", F.lit(""))))
+    estimates = _estimates(fed)
+    found = estimates.select("group", F.struct("n", "centre", "spread").alias("estimate"))
+    sources = statistics.select("own", "by_lang").distinct()
+    for key, name in (("own", "source"), ("by_lang", "language")):
+        sources = sources.join(_sized(found.select(F.col("group").alias(key), F.col("estimate").alias(name))), key, "left")
+    corpus = found.where(F.col("group") == "").select(F.col("estimate").alias("corpus"))  # one row at most
+    return sources.crossJoin(F.broadcast(corpus)).select("own", "source", "language", "corpus").mapInPandas(_blend, _JUDGE).checkpoint()
 
 
 def _estimates(rows: DataFrame) -> DataFrame:
@@ -185,11 +212,9 @@ def quality_rules(documents: DataFrame) -> DataFrame:
     wanted = documents.select(F.col("doc_id").cast("long"), "text", F.col("lang").cast("string"), F.col("source").cast("string"))
     statistics = staged(wanted.mapInArrow(_statistics, _STATISTICS), "text-statistics")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    statistics = statistics.withColumn("base_failed", failed).withColumn("own", _label("lang", "source"))
-    groups = _groups(statistics).checkpoint()
-    rows = statistics.join(_sized(groups), "own")
-    estimates = _estimates(rows.where("NOT base_failed").withColumn("group", F.explode("feeds")))
-    judged = rows.join(_sized(estimates), "group", "left").withColumn("distance", _distance())
+    labels = {"base_failed": failed, "own": _label("lang", "source"), "by_lang": _label("lang")}
+    statistics = statistics.withColumns(labels)
+    judged = statistics.join(_sized(_judges(statistics)), "own", "left").withColumn("distance", _distance())
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance",
         (~F.col("base_failed") & F.coalesce(F.col("distance") <= MAX_DISTANCE, F.lit(False))).alias("kept"),

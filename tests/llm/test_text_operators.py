@@ -85,6 +85,17 @@ def test_small_sources_are_judged_by_their_whole_language(frame):
     assert {(r.lang, r.source): r["count"] for r in kept.groupBy("lang", "source").count().collect()} == {("en", "large"): 600, ("en", "mixed"): 1, ("fr", "s"): 1}
 
 
+def test_one_document_more_hardly_moves_a_source(frame):
+    texts = [" ".join(words(i, 60 + i % 80)) for i in range(900)]
+    found = []
+    for size in (499, 501):
+        documents = frame(texts[:size], source="growing").union(frame(texts[501:], source="other"))
+        documents = documents.withColumn("doc_id", F.when(F.col("source") == "other", -1).otherwise(F.col("doc_id")))
+        rows = quality.quality_rules(documents).where("doc_id >= 0").collect()
+        found.append({r.doc_id: r.distance for r in rows})
+    assert all(found[1][i] == pytest.approx(d, rel=0.1, abs=0.1) for i, d in found[0].items())
+
+
 def test_base_scores_equal_the_formula_and_the_model_is_better_on_held_out_texts(frame):
     # Two made-up languages: the class model can tell from a word which kind follows.
     texts = [*ODD[:6], *(" ".join(f"{'xy'[i % 2]}{w}{'ab'[i % 2]}" for w in words(i, 80, 60)) for i in range(60))]
