@@ -65,7 +65,7 @@ def _repeated(words: np.ndarray) -> int:
 
 def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", 1 << 20):
             data, offsets = text_bytes(part.column("text"))
             words, lines = split(data, offsets), split(data, offsets, NEWLINE)
             n = part.num_rows
