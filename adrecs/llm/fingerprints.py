@@ -23,6 +23,8 @@ SIZE = 128
 SHINGLE_WORDS = 5
 #: Documents that are put in order in one task.
 RANGE_ROWS = 5_000
+#: Most ranges of documents, whatever the size of the table; larger ranges are sorted on disk.
+MOST_RANGES = 4_000
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -92,11 +94,12 @@ def with_next(documents: DataFrame, range_rows: int = RANGE_ROWS) -> DataFrame:
 
     Documents are dealt out by ranges of about ``range_rows`` ids, so each text
     moves once; the first of a range also goes to the range before.  A null
-    doc_id comes before all others and follows none.
+    doc_id comes before all others and follows none.  Rows with the same doc_id
+    are in the order of their texts.
     """
     rows = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     found = rows.agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).first()
-    parts = max(1, found.n // range_rows)
+    parts = min(max(1, found.n // range_rows), MOST_RANGES)
     shares = [i / parts for i in range(1, parts)]
     cuts = rows.agg(F.percentile_approx("doc_id", shares, 20 * parts)).first()[0] if shares else []
     # Ranges begin at ids that exist, so the head of a range is what follows the range before it.
@@ -111,7 +114,7 @@ def with_next(documents: DataFrame, range_rows: int = RANGE_ROWS) -> DataFrame:
         return pd.Series([[(o, False), ((o - 1) % len(heads), True)] if f else [(o, False)] for o, f in zip(own.tolist(), first.tolist(), strict=True)])
 
     dealt = rows.select("*", F.inline(places("doc_id")))
-    following = "lead(text) OVER (PARTITION BY range ORDER BY borrowed, doc_id)"
+    following = "lead(text) OVER (PARTITION BY range ORDER BY borrowed, doc_id, text)"
     return dealt.withColumn("next_text", F.expr(following)).where("NOT borrowed").select("doc_id", "text", "next_text")
 
 

@@ -127,6 +127,15 @@ def test_exchange_finds_words_that_follow_each_other():
     assert len(set(own[:3])) == len(set(own[3:])) == 1 and own[0] != own[3]
 
 
+def test_next_texts_do_not_depend_on_the_number_of_ranges(spark, monkeypatch):
+    rows = [(i // 2, f"text {i % 2} of {i // 2}") for i in range(40)]
+    documents = spark.createDataFrame(rows[::-1], "doc_id long, text string")
+    following = {text: rows[(i + 1) % 40][1] for i, (_, text) in enumerate(rows)}
+    for most in (1, 3, 100):
+        monkeypatch.setattr(fingerprints, "MOST_RANGES", most)
+        assert {r.text: r.next_text for r in fingerprints.with_next(documents, 4).collect()} == following
+
+
 def test_fingerprints_merge_and_estimate(frame):
     rng = np.random.default_rng(1)
     a, b = (np.unique(rng.integers(0, 2**64, 3000, np.uint64)) for _ in range(2))
