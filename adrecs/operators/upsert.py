@@ -100,6 +100,17 @@ def upsert_model(
     touch(spark, marker)
 
 
+def replace_days(spark: SparkSession, table: str, merged: DataFrame, model: S.Model, run_dir: str) -> None:
+    """Replace the days in ``merged`` of a stored table, once for each run folder.
+
+    ``merged`` is staged and holds all rows that those days shall have.
+    """
+    marker = f"{run_dir}/committed/{model.table}"
+    if not path_exists(spark, marker):
+        write_model_partitions(merged, table, model)
+        touch(spark, marker)
+
+
 def complete_upsert(spark: SparkSession, table: str, model: S.Model, run_dir: str) -> None:
     """Finish a stopped upsert of ``run_dir`` if it may have begun to replace days of the table."""
     merged_path, marker = f"{run_dir}/merged/{model.table}", f"{run_dir}/committed/{model.table}"

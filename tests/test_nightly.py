@@ -112,6 +112,19 @@ def test_a_stopped_night_counts_once(spark, scratch, monkeypatch, stop_at):
     assert logs[0] == logs[1] and len(logs[0]) == 2
 
 
+def test_a_night_ranks_only_lists_with_new_rows(spark, scratch):
+    landed = [dt.datetime.combine(night, dt.time(5), tzinfo=dt.timezone.utc) for night in NIGHTS]
+    first = [(who, what, str(FIRST), landed[0]) for who in "AB" for what in ("p1", "p2")]
+    views = spark.createDataFrame([*first, ("A", "p2", str(FIRST), landed[1])], S.PRODUCT_VIEWS_RAW)
+    ads, tables, state = spark.createDataFrame([], S.ADS_VIEWS_RAW), (f"{scratch}/ctr", f"{scratch}/views"), f"{scratch}/state"
+    for night in NIGHTS[:2]:
+        nightly.nightly_refresh(spark, ads, views, _ids(spark), *tables, state, night, all_days=True)
+    ranked = spark.read.parquet(f"{state}/changes/top_products_model/run={NIGHTS[1]}").where("metric IS NOT NULL")
+    assert {(r.advertiser_id, r.product_id, r.metric) for r in ranked.collect()} == {("A", "p1", 1.0), ("A", "p2", 2.0)}
+    log = nightly.run_log(spark, state).where("target_table = 'top_products_model'").orderBy("run_date").collect()
+    assert [tuple(r)[2:] for r in log] == [([FIRST], 4, 0, 0), ([FIRST], 0, 4, 0)]
+
+
 def test_the_daily_job_replaces_its_outputs_and_survives_stops(spark, scratch, monkeypatch):
     ads, views = _logs(spark, 3, 300)
     clean, broken = _given(spark, f"{scratch}/clean"), _given(spark, f"{scratch}/broken")
