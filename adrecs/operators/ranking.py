@@ -66,6 +66,33 @@ def ctr_candidates(ads: DataFrame, advertiser_ids: DataFrame | ActiveList) -> Da
     return ranked.select(*CTR_COLUMNS, "rank")
 
 
+def lists_over_time(counts: DataFrame, model: S.Model, columns: list[str], moment: str, k: int = S.TOP_K) -> DataFrame:
+    """Per advertiser-day, its top ``k`` after each moment that may have changed it, as ``lists`` in order of time.
+
+    ``counts`` has the counts that each KEY gained at each ``moment``.  A
+    product's totals stand from one of its moments until its next.  Of rows that
+    stand over the same span only the best ``k`` can ever be listed, so only
+    those are gathered, and no row is repeated for later moments.  Each list
+    has its ``moment`` and ``best``: rows of ``order`` (the negated metric),
+    ``product_id``, ``since`` and ``until``.
+    """
+    day, by_time = ["advertiser_id", "date"], Window.partitionBy(*S.KEY).orderBy(moment)
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    span = [F.col(moment).alias("since"), F.lead(moment).over(by_time).alias("until")]
+    totals = counts.select(*S.KEY, *span, *[F.sum(c).over(so_far).alias(c) for c in columns])
+    candidates = ctr_from_counts(totals, [*S.KEY, "since", "until"]) if model is S.TOP_CTR else totals
+    best = with_rank(candidates, [*day, "since", "until"], model.metric).where(F.col("rank") <= k)
+    row = F.struct((-F.col(model.metric)).alias("order"), "product_id", "since", "until")
+    days = best.groupBy(*day).agg(F.array_sort(F.collect_list(row)).alias("rows"))
+    moments = F.array_union(F.transform("rows", lambda r: r["since"]), F.transform("rows", lambda r: r["until"]))
+
+    def list_after(m: Column) -> Column:
+        standing = F.filter("rows", lambda r: (r["since"] <= m) & (r["until"].isNull() | (r["until"] > m)))
+        return F.struct(m.alias("moment"), F.slice(standing, 1, k).alias("best"))
+
+    return days.select(*day, F.transform(F.array_sort(F.array_compact(moments)), list_after).alias("lists"))
+
+
 def top_ctr(ads: DataFrame, advertiser_ids: DataFrame | ActiveList, k: int = S.TOP_K) -> DataFrame:
     """Staged TopCTR list: the best ``k`` candidates per advertiser and day."""
     return ctr_candidates(ads, advertiser_ids).where(F.col("rank") <= k)

@@ -9,25 +9,13 @@ from adrecs import schemas as S
 from adrecs.functions.dates import utc_date
 from adrecs.operators.active import ActiveList, active
 from adrecs.operators.counts import ad_counts, counted_ad_rows, counted_view_rows
-from adrecs.operators.ranking import ctr_from_counts, with_rank
-
-_LIST = ["advertiser_id", "date", "landed"]
+from adrecs.operators.ranking import lists_over_time
 
 
 def _settled(counts: DataFrame, model: S.Model, columns: list[str]) -> DataFrame:
-    """Per advertiser-day, the earliest landing date from which on the list equals the final one.
-
-    A list can change only on a date when rows of its day landed.  Each count is
-    repeated for those dates from its own on: late rows land on few of them.
-    """
-    dates = counts.select(*_LIST).distinct().withColumnRenamed("landed", "after")
-    seen = counts.join(dates, ["advertiser_id", "date"]).where("landed <= after")
-    seen = seen.groupBy(*S.KEY, F.col("after").alias("landed")).agg(*[F.sum(c).alias(c) for c in columns])
-    candidates = ctr_from_counts(seen, [*S.KEY, "landed"]) if model is S.TOP_CTR else seen
-    ranked = with_rank(candidates, _LIST, model.metric).where(F.col("rank") <= S.TOP_K)
-    ordered = F.transform(F.array_sort(F.collect_list(F.struct("rank", "product_id"))), lambda e: e["product_id"])
-    lists = ranked.groupBy(*_LIST).agg(ordered.alias("products"))
-    by_day = lists.groupBy("advertiser_id", "date").agg(F.array_sort(F.collect_list(F.struct("landed", "products"))).alias("lists"))
+    """Per advertiser-day, the days until the landing date from which on the list equals the final one."""
+    lists = F.transform("lists", lambda e: F.struct(e["moment"].alias("landed"), F.transform(e["best"], lambda r: r["product_id"]).alias("products")))
+    by_day = lists_over_time(counts, model, columns, "landed").select("date", lists.alias("lists"))
     final = F.element_at("lists", -1)["products"]
     changing = F.filter("lists", lambda e: e["products"] != final)
     last_other = F.array_max(F.transform(changing, lambda e: e["landed"]))

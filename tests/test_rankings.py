@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from adrecs import schemas as S
 from adrecs.operators import counts, ranking
 from fixtures import AS_OF, active_df, ads_df, views_df
 
@@ -110,3 +111,14 @@ def test_large_list_path_gives_the_same_rows(spark, data_dir):
         lambda a: ranking.weekly_top_ctr(ads, a, "2026-04-05"),
     ):
         assert bag(job(large).collect()) == bag(job(small).collect())
+
+
+def test_lists_over_time_repeat_no_counts_for_later_moments(spark):
+    day = dt.date(2024, 12, 1)
+    rows = [("A", "p1", day, 1, 1, 1), ("A", "p2", day, 1, 1, 2), ("A", "p1", day, 2, 0, 3)]
+    counts = spark.createDataFrame(rows, "advertiser_id string, product_id string, date date, run int, clicks long, impressions long")
+    found = ranking.lists_over_time(counts, S.TOP_CTR, ["clicks", "impressions"], "run", k=1)
+    # p2 gets first place without new rows, as the rate of p1 falls.
+    lists = found.first()["lists"]
+    assert [(e["moment"], [r["product_id"] for r in e["best"]]) for e in lists] == [(1, ["p1"]), (2, ["p2"])]
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
