@@ -21,7 +21,7 @@ from adrecs.functions.dates import parse_day
 from adrecs.operators.active import ActiveList, active
 from adrecs.operators.logs import dates_touched_since
 from adrecs.operators.counts import counted_ad_rows, counted_view_rows
-from adrecs.operators.ranking import ctr_from_counts, top_ctr, top_products, with_rank
+from adrecs.operators.ranking import lists_over_time, top_ctr, top_products
 from adrecs.operators.upsert import check_model_rows, stage, upsert_model
 from adrecs.parallel import run_together
 from adrecs.sources.files import path_exists
@@ -172,26 +172,12 @@ def _landing_run(cutoffs: list[dt.datetime]) -> F.Column:
     return run
 
 
-def _replayed(counts: DataFrame, metrics: list[str], rank_of) -> DataFrame:
-    """Each key's ranking row from the last run that ranked it.
-
-    ``counts`` holds per (KEY, run) the rows landed for that run.  A run ranks
-    an advertiser-day when rows of it landed for that run; its snapshot sums
-    every earlier run's rows.  Each count row joins the touched runs of its
-    advertiser-day at or after its own run, so the expansion is bounded by
-    the number of runs.
-    """
-    touched = counts.select("advertiser_id", "date", F.col("run").alias("as_of_run")).distinct()
-    snapshot = (
-        counts.join(touched, ["advertiser_id", "date"])
-        .where(F.col("run") <= F.col("as_of_run"))
-        .groupBy(*S.KEY, "as_of_run")
-        .agg(*[F.sum(m).alias(m) for m in metrics])
-    )
-    ranked = rank_of(snapshot)
-    return ranked.groupBy(*S.KEY).agg(
-        F.max_by(F.struct(*[c for c in ranked.columns if c not in S.KEY and c != "as_of_run"]), "as_of_run").alias("v")
-    ).select(*S.KEY, "v.*")
+def _replayed(counts: DataFrame, model: S.Model, columns: list[str]) -> DataFrame:
+    """Each key's ranking row from the last run that ranked it; ``counts`` holds per (KEY, run) the rows landed for that run."""
+    lists = lists_over_time(counts, model, columns, "run")
+    ranked = lists.select("advertiser_id", "date", F.explode(F.flatten(F.transform("lists", lambda e: e["best"]))).alias("row"))
+    rows = ranked.select("advertiser_id", "row.product_id", "date", "row.since", (-F.col("row.order")).alias(model.metric))
+    return rows.groupBy(*S.KEY).agg(F.max_by(model.metric, "since").alias(model.metric))
 
 
 def replay_rankings(
@@ -204,13 +190,12 @@ def replay_rankings(
 ) -> tuple[DataFrame, DataFrame]:
     """TopCTR and TopProduct rows as nightly runs on ``run_days`` would have upserted them, last run winning.
 
-    The counts are read twice, so they are staged in ``run_dir``: each log is scanned once.
+    The counts are staged in ``run_dir``, so a repeated run does not scan the logs again.
     """
     listed = active(advertiser_ids)
     days = sorted(set(run_days))
     cutoffs = [dt.datetime.combine(d + dt.timedelta(days=1), dt.time(0), tzinfo=dt.timezone.utc) for d in days]
     run = _landing_run(cutoffs)
-    day_run = ["advertiser_id", "date", "as_of_run"]
 
     ad_rows = counted_ad_rows(listed.before_aggregate(ads).withColumn("run", run), "run").where(F.col("run").isNotNull())
     ad_counts = listed.after_aggregate(
@@ -220,23 +205,16 @@ def replay_rankings(
         )
     )
 
-    def rank_ctr(snap: DataFrame) -> DataFrame:
-        cand = ctr_from_counts(snap, [*S.KEY, "as_of_run"])
-        return with_rank(cand, day_run, "ctr").where(F.col("rank") <= S.TOP_K).select(*S.KEY, "as_of_run", "ctr")
-
     view_rows = counted_view_rows(listed.before_aggregate(views).withColumn("run", run), "run").where(F.col("run").isNotNull())
     view_counts = listed.after_aggregate(view_rows.groupBy(*S.KEY, "run").agg(F.count(F.lit(1)).alias("views")))
 
-    def rank_views(snap: DataFrame) -> DataFrame:
-        return with_rank(snap, day_run, "views").where(F.col("rank") <= S.TOP_K).select(*S.KEY, "as_of_run", "views")
-
     ad_counts, view_counts = run_together(
         lambda: stage(spark, ad_counts, f"{run_dir}/counts/{S.ADS_SOURCE}"),
         lambda: stage(spark, view_counts, f"{run_dir}/counts/{S.VIEWS_SOURCE}"),
     )
     return (
-        _replayed(ad_counts, ["clicks", "impressions"], rank_ctr),
-        _replayed(view_counts, ["views"], rank_views),
+        _replayed(ad_counts, S.TOP_CTR, ["clicks", "impressions"]),
+        _replayed(view_counts, S.TOP_PRODUCT, ["views"]),
     )
 
 

@@ -209,3 +209,9 @@ def test_replay_scans_each_log_once(spark, scratch):
     for rows in refresh.replay_rankings(spark, *logs, active_df(spark), [dt.date(2024, 12, 10)], f"{scratch}/run"):
         files = rows.inputFiles()
         assert files and all("/run/counts/" in f for f in files)
+
+
+def test_replay_repeats_no_counts_for_later_runs(spark, scratch):
+    logs = spark.createDataFrame([], S.ADS_VIEWS_RAW), spark.createDataFrame([], S.PRODUCT_VIEWS_RAW)
+    for rows in refresh.replay_rankings(spark, *logs, active_df(spark), [dt.date(2024, 12, 10)], f"{scratch}/run"):
+        assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
