@@ -117,12 +117,14 @@ def unmatched_event_types(ads: DataFrame) -> DataFrame:
 
 def duplicate_log_rows(ads: DataFrame, views: DataFrame) -> DataFrame:
     """Groups of identical rows (nulls equal, received_at included) with their copies."""
-    logs = tagged_logs(ads, views)
-    return (
-        logs.groupBy(*LOG_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
-    )
+
+    def repeated(log: DataFrame, *columns: str) -> DataFrame:
+        return log.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+
+    # Each log is grouped by its own columns only: nearly every row is a group, so the width of the key is what costs.
+    a = repeated(ads, "advertiser_id", "product_id", "type", "date", "received_at").withColumn("source", F.lit(S.ADS_SOURCE))
+    v = repeated(views, "advertiser_id", "product_id", "date", "received_at").withColumn("source", F.lit(S.VIEWS_SOURCE))
+    return a.unionByName(v.withColumn("type", F.lit(None).cast("string"))).select(*LOG_COLUMNS, "copies")
 
 
 def _quality(log: DataFrame, source: str, has_type: bool, listed: ActiveList) -> DataFrame:

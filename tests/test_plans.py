@@ -5,7 +5,9 @@ from __future__ import annotations
 import contextlib
 import io
 
+from adrecs import schemas as S
 from adrecs.operators import ranking
+from adrecs.operators.logs import duplicate_log_rows
 from adrecs.sources.catalog import TableFolder
 
 
@@ -64,3 +66,10 @@ def test_day_filter_reaches_the_scan(spark, data_dir):
     plan = _plan(df)
     scan_filter = [line for line in plan.splitlines() if line.startswith("Condition") and "length(date" in line]
     assert scan_filter and "2026-04-05" in scan_filter[0]
+
+
+def test_repeated_rows_are_grouped_by_the_columns_of_their_log(spark):
+    logs = spark.createDataFrame([], S.ADS_VIEWS_RAW), spark.createDataFrame([], S.PRODUCT_VIEWS_RAW)
+    plan = duplicate_log_rows(*logs)._jdf.queryExecution().analyzed().toString()
+    keys = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert len(keys) == 2 and not any("source#" in line for line in keys)
