@@ -103,11 +103,12 @@ def upsert_model(
 def replace_days(spark: SparkSession, table: str, merged: DataFrame, model: S.Model, run_dir: str) -> None:
     """Replace the days in ``merged`` of a stored table, once for each run folder.
 
-    ``merged`` is staged and holds all rows that those days shall have.
+    ``merged`` is staged, in ranges of (date, advertiser_id), and holds all rows
+    that those days shall have.
     """
     marker = f"{run_dir}/committed/{model.table}"
     if not path_exists(spark, marker):
-        write_model_partitions(merged, table, model)
+        write_model_partitions(merged, table, model, in_ranges=True)
         touch(spark, marker)
 
 

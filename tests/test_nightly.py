@@ -10,6 +10,8 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
+from test_skew import settings
 
 from adrecs import schemas as S
 from adrecs.operators import ranges, upsert
@@ -125,6 +127,31 @@ def test_a_night_ranks_only_lists_with_new_rows(spark, scratch):
     assert [tuple(r)[2:] for r in log] == [([FIRST], 4, 0, 0), ([FIRST], 0, 4, 0)]
 
 
+def test_a_night_keeps_each_list_together_and_repeated_stored_rows_apart(spark, scratch):
+    ads, views = _logs(spark, 6, 600)
+    tables, state = (f"{scratch}/ctr", f"{scratch}/views"), f"{scratch}/state"
+    stored = [("A", "p01", 900, FIRST), ("A", "p01", 901, FIRST), ("A", None, 5, FIRST), (None, "p01", 6, FIRST), ("A", "old", None, FIRST)]
+    create_model_table(spark, tables[1], S.TOP_PRODUCT)
+    upsert.write_model_partitions(spark.createDataFrame(stored, S.TOP_PRODUCT.schema), tables[1], S.TOP_PRODUCT)
+    with settings(spark, **{"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        for night in NIGHTS:
+            nightly.nightly_refresh(spark, ads, views, _ids(spark), *tables, state, night)
+    for model in (S.TOP_CTR, S.TOP_PRODUCT):
+        for night in NIGHTS:
+            # Rows that lie by day and advertiser need not move again to be ranked, merged and stored.
+            lists = spark.read.parquet(f"{state}/changes/{model.table}/run={night}").withColumn("file", F.input_file_name())
+            files = lists.where("metric IS NOT NULL").groupBy("advertiser_id", "date").agg(F.count_distinct("file").alias("files")).collect()
+            assert len(files) > 1 and {r.files for r in files} == {1}
+    cutoff = dt.datetime.combine(NIGHTS[-1] + dt.timedelta(days=1), dt.time(0), tzinfo=dt.timezone.utc)
+    # p01 is sold often enough on each day to stay listed, so both of its rows get the count.
+    listed = Counter((r.advertiser_id, r.product_id, r.views, r.date) for r in refresh.top_products(views.where(views.received_at < cutoff), _ids(spark)).collect())
+    found = Counter(tuple(r) for r in read_model(spark, tables[1], S.TOP_PRODUCT).where("date = DATE'2024-12-01'").collect())
+    new = next(k for k in listed if k[:2] == ("A", "p01") and k[3] == FIRST)
+    assert found[new] == 2
+    assert all(found[row] == 1 for row in stored[2:])
+    assert all(found[k] for k in listed if k[3] == FIRST)
+
+
 def test_the_daily_job_replaces_its_outputs_and_survives_stops(spark, scratch, monkeypatch):
     ads, views = _logs(spark, 3, 300)
     clean, broken = _given(spark, f"{scratch}/clean"), _given(spark, f"{scratch}/broken")
